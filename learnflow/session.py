@@ -62,6 +62,7 @@ def local_session(checkpoint_dir: str | None = None, cores: int = 8, partitions:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("learnflow")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
