@@ -161,3 +161,67 @@ def vote(neighbours: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Score per query: the share of label 1 among all its neighbours."""
     by = by or []
     return neighbours.groupBy(*by, "qid").agg(F.avg(F.col("label").cast("double")).alias("score"))
+
+
+def approx_nearest(
+    queries: DataFrame,
+    references: DataFrame,
+    k: int,
+    features: list[str],
+    query_id: str = "user_id",
+    ref_id: str = "user_id",
+    exclude_self: bool = False,
+    bucket_length: float = 4.0,
+    tables: int = 4,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate neighbours: candidates are references sharing a random-projection hash bucket.
+
+    Both sides are deduplicated by vector first (each reference vector keeps
+    its smallest ids), so only distinct vectors are paired, and only within a
+    shared bucket of one of ``tables`` hash tables. Same output as ``nearest``;
+    a query may get fewer than ``k`` neighbours, or none, when its buckets are
+    sparse.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
+
+    keep = k + 1 if exclude_self else k
+    cols = {f"v_{f}": F.col(f).cast("double") for f in features}
+    names = list(cols)
+    refs = references.select(F.col(ref_id).alias("rid"), "label", *[c.alias(n) for n, c in cols.items()])
+    refs = refs.withColumn("_rn", F.row_number().over(Window.partitionBy(*names).orderBy("rid")))
+    refs = refs.where(F.col("_rn") <= keep).drop("_rn")
+    q_rows = queries.select(F.col(query_id).alias("qid"), *[c.alias(n) for n, c in cols.items()])
+    assembler = VectorAssembler(inputCols=names, outputCol="vec")
+    r_vecs = assembler.transform(refs.select(*names).distinct())
+    q_vecs = assembler.transform(q_rows.select(*names).distinct())
+    lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="h", bucketLength=bucket_length, numHashTables=tables, seed=seed)
+    model = lsh.fit(r_vecs)
+
+    def buckets(df: DataFrame, prefix: str) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+
+        hashed = model.transform(df).select(*names, F.posexplode("h").alias("t", "hv"))
+        return hashed.select(
+            *[F.col(n).alias(f"{prefix}{n}") for n in names], "t", vector_to_array("hv")[0].alias("b")
+        )
+
+    pairs = (
+        buckets(q_vecs, "q_").join(buckets(r_vecs, "r_"), ["t", "b"])
+        .select(*[f"q_{n}" for n in names], *[f"r_{n}" for n in names])
+        .distinct()
+        .withColumn("dist2", _dist2(names, "q_", "r_"))
+    )
+    cand = pairs.join(refs.select("rid", "label", *[F.col(n).alias(f"r_{n}") for n in names]), [f"r_{n}" for n in names])
+    w_vec = Window.partitionBy(*[f"q_{n}" for n in names]).orderBy("dist2", "rid")
+    top = cand.withColumn("_r", F.row_number().over(w_vec)).where(F.col("_r") <= keep).drop("_r")
+    top = top.select(*[F.col(f"q_{n}").alias(n) for n in names], "rid", "label", "dist2")
+    per_query = q_rows.join(top, names)
+    if exclude_self:
+        per_query = per_query.where(F.col("rid") != F.col("qid"))
+    w_q = Window.partitionBy("qid").orderBy("dist2", "rid")
+    return (
+        per_query.withColumn("rank", F.row_number().over(w_q))
+        .where(F.col("rank") <= k)
+        .select("qid", "rank", "rid", "label", "dist2")
+    )

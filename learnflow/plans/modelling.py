@@ -83,3 +83,19 @@ def knn_test_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
     return metrics.predict_from_score(test.select("user_id", "label").join(scores, "user_id")).select(
         "user_id", "label", "score", "prediction", F.lit(int(best_k)).alias("k")
     )
+
+
+def approx_knn_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Leave-one-out neighbour scores from hash-bucket candidates instead of an exact search.
+
+    Learners whose buckets hold no other learner get the training set's label
+    share as their score.
+    """
+    ts = training_set(spark, data_dir)
+    nb = knn.approx_nearest(ts, ts, k, FEATURES, exclude_self=True)
+    prior = ts.select(F.avg(F.col("label").cast("double"))).scalar()
+    scores = knn.vote(nb).withColumnRenamed("qid", "user_id")
+    joined = ts.select("user_id", "label").join(scores, "user_id", "left")
+    return metrics.predict_from_score(joined.withColumn("score", F.coalesce("score", prior))).select(
+        "user_id", "label", "score", "prediction"
+    )
