@@ -49,8 +49,9 @@ def forest(num_trees: int = 200, max_depth: int = MAX_DEPTH, min_leaf: int = 1,
 
 
 def boosted(rounds: int = 100, max_depth: int = 6, rate: float = 0.3, seed: int = 42) -> GBTClassifier:
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss, trained on ``distinct_weighted`` rows."""
     return GBTClassifier(
+        weightCol="weight",
         lossType="logistic",
         maxIter=rounds,
         maxDepth=max_depth,
@@ -61,6 +62,18 @@ def boosted(rounds: int = 100, max_depth: int = 6, rate: float = 0.3, seed: int
     )
 
 
+def distinct_weighted(df: DataFrame, features: list[str] = FEATURES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Training rows folded into one row per distinct (features, label), weighted by their count.
+
+    Boosted trees have no row sampling, so a weighted fit on these rows is
+    the same model as a fit on the original rows; the table it trains on is
+    bounded by the distinct feature vectors instead of the number of learners.
+    """
+    return assemble(
+        df.groupBy(*by, *features, "label").agg(F.count("*").cast("double").alias("weight")), features
+    )
+
+
 def score(model, df: DataFrame, keep: tuple[str, ...] = ("user_id", "label")) -> DataFrame:
     """``keep`` columns plus ``score`` (probability of class 1) and ``prediction``."""
     out = model.transform(assemble(df) if "features" not in df.columns else df)

@@ -63,18 +63,24 @@ def grid_search(
     data = models.assemble(rows).select("user_id", "label", "fold", "features")
     data = data.repartition(models.training_partitions(n)).cache()
     data.count()
+    if kind == "boosted":
+        fit_rows = models.distinct_weighted(rows, by=("fold",)).select("fold", "label", "features", "weight")
+        fit_rows = fit_rows.repartition(models.training_partitions(n)).cache()
+    else:
+        fit_rows = data
     model_dir = run_dir(spark, f"{kind}_grid_models")
     jobs = [(dict(zip(other, vals)), f) for vals in product(*[grid[k] for k in other]) for f in range(folds)]
 
     def run(job):
         setting, f = job
-        model = _estimator(kind, setting, max(counts), seed).fit(data.where(F.col("fold") != f))
+        model = _estimator(kind, setting, max(counts), seed).fit(fit_rows.where(F.col("fold") != f))
         held = data.where(F.col("fold") == f)
         path = f"{model_dir}/{kind}-{len(setting)}-{'-'.join(str(v) for v in setting.values())}-fold{f}"
         return setting, f, _fold_metric(models.prefix_scores(model, held, counts, kind, path), metric)
 
     results = models.parallel(run, jobs, workers)
     data.unpersist()
+    fit_rows.unpersist()
     sums: dict[tuple, list[float]] = {}
     for setting, _, per_count in results:
         for c in counts:

@@ -54,6 +54,7 @@ def _refit(kind: str, best: dict, train: DataFrame, cfg: Config):
         est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
     else:
         est = models.boosted(rounds=best["num_rounds"], max_depth=best["max_depth"], rate=best["learning_rate"], seed=cfg.seed)
+        return est.fit(models.distinct_weighted(train))
     return est.fit(models.assemble(train))
 
 
@@ -84,7 +85,7 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAUL
 def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Boosted trees with the original estimator's defaults (100 rounds, depth 6, rate 0.3)."""
     train, test = _sides(spark, data_dir, cfg)
-    model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(models.assemble(train))
+    model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(models.distinct_weighted(train))
     out = run_dir(spark, "boosted_scores")
     models.score(model, test).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

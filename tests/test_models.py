@@ -40,15 +40,14 @@ def test_forest(planted):
 
 def test_boosted(planted):
     train, test = planted
-    model = models.boosted(rounds=10, max_depth=3, rate=0.3).fit(models.assemble(train))
+    model = models.boosted(rounds=10, max_depth=3, rate=0.3).fit(models.distinct_weighted(train))
     assert _auc(models.score(model, test)) > 0.85
 
 
 def test_prefix_scores_equal_smaller_models(planted, tmp_path):
     train, test = planted
-    data = models.assemble(train)
     held = models.assemble(test)
-    model = models.boosted(rounds=12, max_depth=3, rate=0.1).fit(data)
+    model = models.boosted(rounds=12, max_depth=3, rate=0.1).fit(models.distinct_weighted(train))
     pref = models.prefix_scores(model, held, [12], "boosted", str(tmp_path / "m")).where("count = 12")
     ref = models.score(model, test).withColumnRenamed("score", "ref")
     diff = pref.join(ref, ["user_id", "label"]).agg(F.max(F.abs(F.col("score") - F.col("ref")))).first()[0]
