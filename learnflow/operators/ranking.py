@@ -15,7 +15,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnflow.operators.joins import small_side
+
 DEFAULT_BUCKETS = 256
+# The offsets table (groups x buckets rows) is broadcast up to this size.
+OFFSET_BROADCAST_ROWS = 1_000_000
 
 
 def _cut_points(df: DataFrame, key: str, buckets: int) -> list[float]:
@@ -65,7 +69,7 @@ def running_totals(
     )
     inside = Window.partitionBy(*by, b).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ran = keyed.withColumns({f"{c}_in": F.sum(c).over(inside) for c in vcols.values()})
-    out = ran.join(F.broadcast(offsets) if len(cuts) * 64 < 5_000_000 else offsets, [*by, b])
+    out = ran.join(small_side(offsets, OFFSET_BROADCAST_ROWS), [*by, b])
     out = out.withColumns({n: F.col(f"{c}_off") + F.col(f"{c}_in") for n, c in vcols.items()})
     drop = [key, b, *vcols.values(), *[f"{c}_off" for c in vcols.values()], *[f"{c}_in" for c in vcols.values()]]
     return out.drop(*drop)

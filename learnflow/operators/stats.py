@@ -19,7 +19,8 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float], buckets: int =
     """Linearly interpolated quantiles at position ``q * (n - 1)`` of the sorted values.
 
     Returns ``{q: value}``; values are NULL (None) when the column has no
-    non-NULL value. Three small jobs; no job holds more than one bucket.
+    non-NULL value. Only bucket totals (``buckets`` rows) and the values at
+    the wanted ranks reach the driver.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count("*").alias("n"))
@@ -46,20 +47,18 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float], buckets: int =
                 wanted.setdefault(b, []).append((r, r - before))
         before += n
     w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = (
-        keyed.where(F.col("b").isin(list(wanted)))
-        .withColumn("upto", F.sum("n").over(w))
-        .select("b", "v", "n", "upto")
+    spark = df.sparkSession
+    targets = spark.createDataFrame(
+        [(b, r, within) for b, needs in wanted.items() for r, within in needs], "b int, r long, within long"
+    )
+    ordered = keyed.where(F.col("b").isin(list(wanted))).withColumn("upto", F.sum("n").over(w))
+    hits = (
+        ordered.join(F.broadcast(targets), "b")
+        .where((F.col("within") >= F.col("upto") - F.col("n")) & (F.col("within") < F.col("upto")))
+        .select("r", "v")
         .collect()
     )
-    by_bucket: dict[int, list] = {}
-    for row in ordered:
-        by_bucket.setdefault(row["b"], []).append(row)
-    at_rank: dict[int, float] = {}
-    for b, needs in wanted.items():
-        rows = sorted(by_bucket[b], key=lambda r: r["v"])
-        for r, within in needs:
-            at_rank[r] = next(x["v"] for x in rows if within < x["upto"])
+    at_rank = {row["r"]: row["v"] for row in hits}
     out = {}
     for q in qs:
         pos = q * (total - 1)
