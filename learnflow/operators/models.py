@@ -41,6 +41,8 @@ def forest(num_trees: int = 200, max_depth: int = MAX_DEPTH, min_leaf: int = 1,
         numTrees=num_trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
+        cacheNodeIds=max_depth > 12,
+        maxMemoryInMB=1024,
         featureSubsetStrategy="2",
         maxBins=MAX_BINS,
         seed=seed,
@@ -69,9 +71,7 @@ def distinct_weighted(df: DataFrame, features: list[str] = FEATURES, by: tuple[s
     the same model as a fit on the original rows; the table it trains on is
     bounded by the distinct feature vectors instead of the number of learners.
     """
-    return assemble(
-        df.groupBy(*by, *features, "label").agg(F.count("*").cast("double").alias("weight")), features
-    )
+    return assemble(df.groupBy(*by, *features, "label").agg(F.count("*").cast("double").alias("weight")), features)
 
 
 def score(model, df: DataFrame, keep: tuple[str, ...] = ("user_id", "label")) -> DataFrame:
@@ -92,7 +92,7 @@ def leaf_values(model, kind: str, path: str) -> DataFrame:
     boosted trees.
     """
     spark = SparkSession.active()
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data")
     leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
         F.col("treeID").alias("tree"),
@@ -150,6 +150,19 @@ def parallel(fn, items: list, workers: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
-def training_partitions(rows: int, per_partition: int = 200_000) -> int:
-    """Partitions for a fit: few for small tables, so per-level jobs are not scheduling-bound."""
-    return max(1, math.ceil(rows / per_partition))
+def training_partitions(rows: int, per_partition: int = 1_000, most: int = 4_096) -> int:
+    """Partitions for a fit, from the row count alone: one for small tables, so the many small
+    per-level jobs are not scheduling-bound, more as the table grows."""
+    return min(most, max(1, math.ceil(rows / per_partition)))
+
+
+def prepared(df: DataFrame, order: list[str]) -> DataFrame:
+    """Rows laid out for a fit: hash-partitioned and sorted by ``order``, with a partition count
+    that depends only on the data.
+
+    MLlib draws bootstrap samples per partition and row position, so this
+    layout makes a seeded fit repeatable whatever the input's partitioning
+    or the cluster's size.
+    """
+    n = df.count()
+    return df.repartition(training_partitions(n), *order).sortWithinPartitions(*order)

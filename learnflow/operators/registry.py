@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnflow.session import checkpoint_root
+from learnflow.sources import fs
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -29,17 +31,17 @@ def fingerprint(df: DataFrame) -> str:
     return hashlib.sha1(f"{cols}|{row['n']}|{row['s']}|{row['s2']}".encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def cached(name: str, source: DataFrame, settings: dict, compute) -> DataFrame:
-    """``compute()`` written once per (input content, settings) and read back afterwards."""
+    """``compute()`` written once per (input content, settings) and read back afterwards.
+
+    Each computation writes a fresh attempt folder; the first complete one is used.
+    """
     spark = source.sparkSession
     key = hashlib.sha1(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:12]
-    path = f"{checkpoint_root(spark)}/learnflow/registry/{name}-{fingerprint(source)}-{key}"
-    if not _exists(spark, path):
-        compute().write.mode("overwrite").parquet(path)
+    base = f"{checkpoint_root(spark)}/learnflow/registry/{name}-{fingerprint(source)}-{key}"
+    for attempt in fs.child_dirs(spark, base):
+        if fs.complete(spark, f"{base}/{attempt}"):
+            return spark.read.parquet(f"{base}/{attempt}")
+    path = f"{base}/{uuid.uuid4().hex[:12]}"
+    compute().write.parquet(path)
     return spark.read.parquet(path)

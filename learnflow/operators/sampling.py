@@ -7,6 +7,7 @@ on partitioning or row order, and neither sorts the whole table in one task.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, key: str =
     balanced buckets; only the bucket holding the cut-off row is ordered.
     """
     n = df.count()
-    n_test = math.ceil(test_fraction * n)
+    # Exact decimal arithmetic: 0.2 * 15 is 3, not 3.0000000000000004.
+    n_test = math.ceil(Fraction(str(test_fraction)) * n)
     h = seeded_order(key, seed)
     keyed = df.withColumns({"_h": h, "_hb": F.shiftright(h, 64 - _BUCKET_BITS)})
     if n_test == 0:

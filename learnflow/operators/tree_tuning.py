@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnflow.operators import metrics, models
+from learnflow.operators.features import FEATURES
 from learnflow.session import run_dir
 
 FOREST_GRID = {"max_depth": [1, 3, 5, 7, 9, 11], "min_leaf": [1, 2, 3, 4], "num_trees": [10, 20, 30, 40]}
@@ -59,13 +60,12 @@ def grid_search(
     count_key = keys[-1]
     other = keys[:-1]
     counts = sorted(grid[count_key])
-    n = rows.count()
-    data = models.assemble(rows).select("user_id", "label", "fold", "features")
-    data = data.repartition(models.training_partitions(n)).cache()
+    data = models.prepared(models.assemble(rows).select("user_id", "label", "fold", "features"), ["user_id"]).cache()
     data.count()
     if kind == "boosted":
-        fit_rows = models.distinct_weighted(rows, by=("fold",)).select("fold", "label", "features", "weight")
-        fit_rows = fit_rows.repartition(models.training_partitions(n)).cache()
+        weighted = models.distinct_weighted(rows, by=("fold",))
+        fit_rows = models.prepared(weighted.select("fold", "label", "features", "weight", *FEATURES), ["fold", "label", *FEATURES])
+        fit_rows = fit_rows.select("fold", "label", "features", "weight").cache()
     else:
         fit_rows = data
     model_dir = run_dir(spark, f"{kind}_grid_models")

@@ -71,7 +71,7 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         {"step_events": t.raw_events, "step_submissions": t.raw_submissions}, t.course_steps
     )
     path = run_dir(spark, "log_quality_report")
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -181,9 +181,11 @@ def visit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time span of the log, number of visit gaps and their 0.90 and 0.95 quantiles in days."""
     events = load(spark, data_dir).events
     span = activity.time_span(events).first()
-    gaps = activity.visit_gaps(events)
+    # Reused by the count and the three quantile passes.
+    gaps = activity.visit_gaps(events).persist()
     n = gaps.count()
     q = stats.exact_quantiles(gaps, "gap_days", [0.9, 0.95])
+    gaps.unpersist()
     schema = T.StructType(
         [
             T.StructField("first_timestamp", T.LongType()),

@@ -11,6 +11,7 @@ from learnflow.config import DEFAULT, Config
 from learnflow.operators import metrics, models, registry, sampling, tree_tuning, tuning
 from learnflow.operators import profile as prof
 from learnflow.operators import features as feat
+from learnflow.operators.features import FEATURES
 from learnflow.plans.profiling import training_set
 from learnflow.plans.tables import load
 from learnflow.session import run_dir
@@ -23,22 +24,26 @@ def _sides(spark: SparkSession, data_dir: str, cfg: Config) -> tuple[DataFrame,
 
 def _write_reports(scored: DataFrame, out: str) -> None:
     """Test accuracy, confusion matrix and per-class report beside the scores."""
-    metrics.accuracy(scored).write.mode("overwrite").parquet(f"{out}/accuracy")
-    metrics.confusion(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
-    metrics.report(scored).write.mode("overwrite").parquet(f"{out}/classification_report")
+    metrics.accuracy(scored).write.parquet(f"{out}/accuracy")
+    metrics.confusion(scored).write.parquet(f"{out}/confusion_matrix")
+    metrics.report(scored).write.parquet(f"{out}/classification_report")
 
 
 def forest_baseline(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Untuned 200-tree forest fitted on the train side; test-side scores, with reports written beside them."""
     train, test = _sides(spark, data_dir, cfg)
-    model = models.forest(num_trees=200, seed=cfg.seed).fit(models.assemble(train))
+    model = models.forest(num_trees=200, seed=cfg.seed).fit(models.prepared(models.assemble(train), ["user_id"]))
     out = run_dir(spark, "forest_baseline")
-    models.score(model, test).write.mode("overwrite").parquet(f"{out}/scores")
+    models.score(model, test).write.parquet(f"{out}/scores")
     scored = spark.read.parquet(f"{out}/scores")
     _write_reports(scored, out)
     return scored
 
 
+def _weighted(train: DataFrame) -> DataFrame:
+    return models.prepared(models.distinct_weighted(train), ["label", *FEATURES])
+
+
 def _grid(kind: str, train: DataFrame, cfg: Config) -> DataFrame:
     grid = tree_tuning.FOREST_GRID if kind == "forest" else tree_tuning.BOOSTED_GRID
     metric = "accuracy" if kind == "forest" else "auc"
@@ -54,8 +59,8 @@ def _refit(kind: str, best: dict, train: DataFrame, cfg: Config):
         est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
     else:
         est = models.boosted(rounds=best["num_rounds"], max_depth=best["max_depth"], rate=best["learning_rate"], seed=cfg.seed)
-        return est.fit(models.distinct_weighted(train))
-    return est.fit(models.assemble(train))
+        return est.fit(_weighted(train))
+    return est.fit(models.prepared(models.assemble(train), ["user_id"]))
 
 
 def _tuned_scores(kind: str, spark: SparkSession, data_dir: str, cfg: Config) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +69,7 @@ def _tuned_scores(kind: str, spark: SparkSession, data_dir: str, cfg: Config) ->
     grid = _grid(kind, train, cfg)
     model = _refit(kind, tree_tuning.best_setting(grid), train, cfg)
     out = run_dir(spark, f"{kind}_tuned")
-    models.score(model, test).write.mode("overwrite").parquet(f"{out}/scores")
+    models.score(model, test).write.parquet(f"{out}/scores")
     return grid, spark.read.parquet(f"{out}/scores")
 
 
@@ -85,9 +90,9 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAUL
 def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Boosted trees with the original estimator's defaults (100 rounds, depth 6, rate 0.3)."""
     train, test = _sides(spark, data_dir, cfg)
-    model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(models.distinct_weighted(train))
+    model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(_weighted(train))
     out = run_dir(spark, "boosted_scores")
-    models.score(model, test).write.mode("overwrite").parquet(out)
+    models.score(model, test).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -111,7 +116,7 @@ def _all_test_scores(spark: SparkSession, data_dir: str, cfg: Config) -> DataFra
         [df.select("user_id", "label", "score", "prediction", F.lit(name).alias("model")) for name, df in parts.items()],
     )
     out = run_dir(spark, "model_scores")
-    scored.write.mode("overwrite").partitionBy("model").parquet(out)
+    scored.write.partitionBy("model").parquet(out)
     return spark.read.parquet(out)
 
 

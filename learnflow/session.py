@@ -52,7 +52,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
     A written table survives executor loss, unlike cached blocks.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

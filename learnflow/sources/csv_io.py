@@ -28,7 +28,7 @@ _OPTIONS = {
 
 def write_csv_log(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header row."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.options(**_OPTIONS).csv(path)
 
 
 def read_csv_log(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:

@@ -89,6 +89,6 @@ def ingest(log: DataFrame, out_dir: str) -> DataFrame:
     """
     clean, bad = split_valid(log)
     spark = log.sparkSession
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    with_time(clean).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    bad.write.parquet(f"{out_dir}/quarantine")
+    with_time(clean).write.parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean")

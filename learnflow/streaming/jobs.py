@@ -11,7 +11,7 @@ from learnflow.functions import epoch_day
 from learnflow.functions.columns import SECONDS_PER_DAY
 from learnflow.operators import incremental
 from learnflow.sources import EVENT_COLUMNS, SUBMISSION_COLUMNS, valid_rows
-from learnflow.sources.versioned import VersionedStore, append_batch, read_batches
+from learnflow.sources.versioned import VersionedStore, append_batch, read_batch, read_batches
 
 LOG_ROW = "kind string, user_id bigint, step_id bigint, timestamp bigint, value string"
 
@@ -130,7 +130,7 @@ def early_features(
         append_batch(batch, received_root, str(batch_id))
         received = read_batches(spark, received_root, LOG_ROW)
         ev, sub = _split(received)
-        new_ev, new_sub = _split(spark.read.parquet(f"{received_root}/batch={batch_id}"))
+        new_ev, new_sub = _split(read_batch(spark, received_root, str(batch_id), LOG_ROW))
         incremental.update_features(store, str(batch_id), ev, sub, new_ev, new_sub, cfg)
 
     return _run(logs.writeStream.foreachBatch(update), checkpoint)
