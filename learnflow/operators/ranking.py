@@ -28,12 +28,16 @@ def _cut_points(df: DataFrame, key: str, buckets: int) -> list[float]:
     return sorted(set(c for c in cuts if c is not None))
 
 
-def _bucket_of(key: str, cuts: list[float]) -> Column:
-    """Index of the range bucket holding ``key``: the number of cut points below it."""
+def _with_bucket(df: DataFrame, key: str, bucket: str, cuts: list[float]) -> DataFrame:
+    """Add the index of the range bucket holding ``key`` (a binary search over the cut points)."""
     if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c < F.col(key).cast("double")))
+        return df.withColumn(bucket, F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+
+    dkey = f"{key}_d"
+    splits = [float("-inf"), *cuts, float("inf")]
+    out = Bucketizer(splits=splits, inputCol=dkey, outputCol=bucket).transform(df.withColumn(dkey, F.col(key).cast("double")))
+    return out.withColumn(bucket, F.col(bucket).cast("int")).drop(dkey)
 
 
 def running_totals(
@@ -55,7 +59,7 @@ def running_totals(
     b = f"_b_{tag}"
     keyed = df.withColumn(key, (-F.col(order)) if descending else F.col(order))
     cuts = _cut_points(keyed, key, buckets)
-    keyed = keyed.withColumn(b, _bucket_of(key, cuts))
+    keyed = _with_bucket(keyed, key, b, cuts)
     values = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
     if position:
         values[position] = F.lit(1)

@@ -20,7 +20,7 @@ KS = list(range(1, 30))
 
 
 def _other_folds(fold_col: str, k: int) -> F.Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col(fold_col))
+    return F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col(fold_col))
 
 
 def knn_fold_accuracy(
