@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.operators.joins import small_side
-from learnflow.session import checkpoint_root
+from learnflow.session import checkpoint_root, cut_lineage
 
 
 def _dist2(features: list[str], left: str, right: str) -> Column:
@@ -78,11 +78,11 @@ def nearest(
     refs = references.select(*by, F.col(ref_id).alias("rid"), "label", *[c.alias(n) for n, c in r_cols.items()])
     w_ref = Window.partitionBy(*by, *rv_names).orderBy("rid")
     refs = refs.withColumn("_rn", F.row_number().over(w_ref)).where(F.col("_rn") <= keep).drop("_rn")
-    refs = refs.checkpoint()
-    ref_vecs = refs.groupBy(*by, *rv_names).agg(F.count("*").alias("cnt")).checkpoint()
+    refs = refs.transform(cut_lineage)
+    ref_vecs = refs.groupBy(*by, *rv_names).agg(F.count("*").alias("cnt")).transform(cut_lineage)
 
     q_rows = queries.select(*by, F.col(query_id).alias("qid"), *[c.alias(n) for n, c in q_cols.items()])
-    q_vecs = q_rows.select(*by, *qv_names).distinct().checkpoint()
+    q_vecs = q_rows.select(*by, *qv_names).distinct().transform(cut_lineage)
 
     # Cell size that covers the whole range of every feature on both sides.
     span_row = ref_vecs.agg(
@@ -120,14 +120,14 @@ def nearest(
         )
         if not last:
             pairs = pairs.where(F.col("dist2") < F.lit(size * size))
-        pairs = pairs.checkpoint()
+        pairs = pairs.transform(cut_lineage)
         enough = pairs.groupBy(*by, *qv_names).agg(F.sum("cnt").alias("n"))
         resolved = (enough if last else enough.where(F.col("n") >= keep)).select(*by, *qv_names)
         done = pairs.join(resolved, [*by, *qv_names], "left_semi")
         found = done if found is None else found.unionByName(done)
         if last:
             break
-        pending = pending.join(resolved, [*by, *qv_names], "left_anti").checkpoint()
+        pending = pending.join(resolved, [*by, *qv_names], "left_anti").transform(cut_lineage)
         if pending.isEmpty():
             break
         size = min(size * growth, full)
@@ -135,7 +135,7 @@ def nearest(
     # Per distinct query vector: its `keep` nearest reference rows.
     cand = found.join(refs, [*by, *rv_names]).select(*by, *qv_names, "rid", "label", "dist2")
     w_vec = Window.partitionBy(*by, *qv_names).orderBy("dist2", "rid")
-    top = cand.withColumn("_r", F.row_number().over(w_vec)).where(F.col("_r") <= keep).drop("_r").checkpoint()
+    top = cand.withColumn("_r", F.row_number().over(w_vec)).where(F.col("_r") <= keep).drop("_r").transform(cut_lineage)
 
     per_query = q_rows.join(small_side(top), [*by, *qv_names])
     if exclude_self:

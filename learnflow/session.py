@@ -73,3 +73,16 @@ def local_session(checkpoint_dir: str | None = None, cores: int = 8, partitions:
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the checkpoint folder, computing it once.
+
+    A checkpoint writes its files in a second job after the first; caching
+    the rows for that moment keeps the second job from recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
