@@ -9,6 +9,7 @@ from learnflow.config import DEFAULT, Config
 from learnflow.operators import knn, metrics, sampling, tuning
 from learnflow.operators.features import FEATURES
 from learnflow.plans.profiling import TRAINING_SET_SQL, training_set
+from learnflow.session import materialize, run_dir
 
 
 def train_test_split(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -50,8 +51,9 @@ FROM nb WHERE r <= 5 GROUP BY user_id, own
 
 
 def knn_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Mean 10-fold accuracy per k, ranked; written as a table whose rank 1 row is the chosen model."""
     ts = sampling.stratified_folds(training_set(spark, data_dir, cfg), cfg.folds)
-    return tuning.knn_fold_accuracy(ts, cfg.folds)
+    return materialize(tuning.knn_fold_accuracy(ts, cfg.folds), run_dir(spark, "knn_grid_search"))
 
 
 KNN_GRID_SEARCH_SQL = f"""
