@@ -14,7 +14,8 @@ The search never compares all pairs:
   the end.
 * Query vectors look for references in a grid of cells of side ``c``: only
   the query's own cell and its neighbours are joined (an equi-join on cell
-  coordinates). Every reference closer than ``c`` lies in that neighbourhood,
+  coordinates), and only dimensions wider than ``c`` are gridded. Every
+  reference closer than ``c`` lies in that neighbourhood,
   so once a query has ``k`` (or ``k + 1``) references closer than ``c`` its
   answer is exact. Queries that do not have enough move to the next round with
   a wider cell; the last round's cell spans the whole data range, so every
@@ -40,10 +41,6 @@ def _dist2(features: list[str], left: str, right: str) -> Column:
     return total
 
 
-def _cells(features: list[str], prefix: str, size: float) -> list[Column]:
-    return [F.floor(F.col(f"{prefix}{f}") / F.lit(size)).cast("long").alias(f"_c{i}") for i, f in enumerate(features)]
-
-
 def nearest(
     queries: DataFrame,
     references: DataFrame,
@@ -53,7 +50,7 @@ def nearest(
     query_id: str = "user_id",
     ref_id: str = "user_id",
     exclude_self: bool = False,
-    first_cell: float = 2.0,
+    first_cell: float | None = None,
     growth: float = 4.0,
 ) -> DataFrame:
     """The ``k`` nearest references of every query row within the same ``by`` group.
@@ -104,20 +101,31 @@ def nearest(
     ]
     full = max(spans) + 1.0
 
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(features))])
     found = None
     pending = q_vecs
-    size = min(first_cell, full)
+    # Without a given first cell, start at a sixteenth of the widest range.
+    size = min(first_cell if first_cell else max(1.0, full / 16.0), full)
     while True:
-        last = size >= full
-        rc = ref_vecs.select(*by, *rv_names, "cnt", *_cells(features, "r_", size))
-        qc = pending.select(*by, *qv_names, *[c.alias(f"_q{i}") for i, c in enumerate(_cells(features, "q_", size))])
-        qc = qc.select("*", F.explode(offsets).alias("_off")).select(
-            *by, *qv_names, *[(F.col(f"_q{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(len(features))]
+        # Only dimensions wider than a cell need a grid: in the others every pair is within one cell.
+        dims = [i for i, s in enumerate(spans) if s >= size]
+        last = size >= full or not dims
+        if last:
+            # The final pass covers the whole range with one or two cells per dimension.
+            size = full
+            dims = list(range(len(features)))
+        offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(dims))])
+        cell_names = [f"_c{i}" for i in dims]
+        rc = ref_vecs.select(
+            *by, *rv_names, "cnt", *[F.floor(F.col(rv_names[i]) / F.lit(size)).cast("long").alias(f"_c{i}") for i in dims]
         )
-        pairs = qc.join(rc, [*by, *[f"_c{i}" for i in range(len(features))]]).select(
-            *by, *qv_names, *rv_names, "cnt", _dist2(features, "q_", "r_").alias("dist2")
+        qc = pending.select(
+            *by, *qv_names, *[F.floor(F.col(qv_names[i]) / F.lit(size)).cast("long").alias(f"_q{i}") for i in dims]
         )
+        if dims:
+            qc = qc.select("*", F.explode(offsets).alias("_off")).select(
+                *by, *qv_names, *[(F.col(f"_q{i}") + F.col("_off")[n]).alias(f"_c{i}") for n, i in enumerate(dims)]
+            )
+        pairs = qc.join(rc, [*by, *cell_names]).select(*by, *qv_names, *rv_names, "cnt", _dist2(features, "q_", "r_").alias("dist2"))
         if not last:
             pairs = pairs.where(F.col("dist2") < F.lit(size * size))
         pairs = pairs.transform(cut_lineage)
