@@ -83,7 +83,7 @@ def merge_profile(
         return False
     spark = store.spark
     ev, sub = valid_rows(events), valid_rows(submissions)
-    b_stats = _batch_stats(ev, sub, cfg).select(*[F.col(c) if c in ("user_id",) else F.col(c) for c in STAT_COLUMNS])
+    b_stats = _batch_stats(ev, sub, cfg).select(*STAT_COLUMNS)
     b_days = ev.select("user_id", epoch_day("timestamp").alias("day")).distinct()
     old_stats = store.read("stats")
     old_days = store.read("user_days")

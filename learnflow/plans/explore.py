@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnflow.operators import activity, quality, stats
+from learnflow.operators import activity, approx, quality, stats
 from learnflow.operators.stats import count_where
 from learnflow.plans.tables import load
 from learnflow.session import run_dir
@@ -332,21 +332,15 @@ CSV_EXPORT_SQL = 'SELECT user_id, step_id, "timestamp", action FROM step_events'
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct learners estimated with a fixed-size sketch per day."""
-    from learnflow.operators import approx
-
     return approx.daily_active_users(load(spark, data_dir).events)
 
 
 def approx_step_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct learners per step, estimated with a fixed-size sketch per step."""
-    from learnflow.operators import approx
-
     return approx.step_reach(load(spark, data_dir).events)
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit-gap quantiles at 0.5, 0.9, 0.95 and 0.99 from one sketch pass over all gaps."""
-    from learnflow.operators import approx
-
     gaps = activity.visit_gaps(load(spark, data_dir).events)
     return approx.quantiles(gaps, "gap_days", [0.5, 0.9, 0.95, 0.99], count_col="gap_count")

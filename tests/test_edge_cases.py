@@ -79,3 +79,12 @@ def test_histogram_widens_a_single_value(spark):
     rows = stats.histogram(df, "v", 10, "n").orderBy("bin").collect()
     assert rows[0]["lower"] == pytest.approx(2.5) and rows[-1]["upper"] == pytest.approx(3.5)
     assert sum(r["n"] for r in rows) == 2 and len(rows) == 10
+
+
+def test_array_differences_equal_window_gaps(spark, sf0001):
+    from learnflow.plans.tables import load
+
+    ev = load(spark, sf0001).events
+    by_array = sorted(round(r["gap_days"], 9) for r in activity.array_gaps(activity.visit_arrays(ev)).collect())
+    by_window = sorted(round(r["gap_days"], 9) for r in activity.visit_gaps(ev).collect())
+    assert by_array == by_window and len(by_window) > 0
