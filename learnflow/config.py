@@ -1,9 +1,8 @@
 """Pipeline settings.
 
-The defaults are the constants of the original analysis: a learner who has
-been idle for more than 30 days is gone, more than 170 ``passed`` actions
-complete the course, features come from the first 72 hours, and the data is
-split 80/20 with seed 42 and tuned over 10 folds.
+Defaults: a learner idle for more than 30 days is gone, more than 170
+``passed`` actions complete the course, features come from the first 72
+hours, and the data is split 80/20 with seed 42 and tuned over 10 folds.
 """
 
 from __future__ import annotations

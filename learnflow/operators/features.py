@@ -3,8 +3,7 @@
 A learner's window starts at the learner's first valid event and ends
 ``window_seconds`` later, inclusive. Early events are the learner's events in
 that window. Early submissions have no lower bound: answers sent before the
-first logged event (clock skew) still count, which the original analysis did
-too. Six features come from the window; the label is whether the learner
+first logged event (clock skew) still count. Six features come from the window; the label is whether the learner
 went on to pass the course. Learners still active who have not passed are
 censored: their outcome is unknown.
 """

@@ -3,7 +3,7 @@
 Distances are Euclidean over unscaled feature columns; equal distances are
 broken by the smaller reference id, so results are deterministic.
 
-The search never compares all pairs:
+The search compares all pairs only for queries with no close neighbours:
 
 * Reference rows with the same feature vector are interchangeable except for
   their ids, so each distinct vector keeps only its ``k`` (or ``k + 1`` when

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from learnflow.operators.features import FEATURES
 
-# MLlib's deepest allowed tree; the original forest grew trees without a depth limit.
+# MLlib's deepest allowed tree: the untuned forest grows trees as deep as it can.
 MAX_DEPTH = 30
 MAX_BINS = 64
 
@@ -68,7 +68,7 @@ def distinct_weighted(df: DataFrame, features: list[str] = FEATURES, by: tuple[s
     """Training rows folded into one row per distinct (features, label), weighted by their count.
 
     Boosted trees have no row sampling, so a weighted fit on these rows is
-    the same model as a fit on the original rows; the table it trains on is
+    the same model as a fit on the unfolded rows; the table it trains on is
     bounded by the distinct feature vectors instead of the number of learners.
     """
     return assemble(df.groupBy(*by, *features, "label").agg(F.count("*").cast("double").alias("weight")), features)

@@ -88,7 +88,7 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAUL
 
 
 def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Boosted trees with the original estimator's defaults (100 rounds, depth 6, rate 0.3)."""
+    """Boosted trees with default settings: 100 rounds, depth 6, learning rate 0.3."""
     train, test = _sides(spark, data_dir, cfg)
     model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(_weighted(train))
     out = run_dir(spark, "boosted_scores")

@@ -1,4 +1,4 @@
-"""Small hand-made logs for unit tests."""
+"""Small hand-made logs for unit tests; the learners, steps and times are made up."""
 
 from __future__ import annotations
 
