@@ -208,3 +208,39 @@ def daily_activity_summary(events: DataFrame, submissions: DataFrame, cfg: Confi
         .join(new, "day", "full")
         .select("day", *[F.coalesce(c, _zero()).alias(c) for c in cols])
     )
+
+
+def module_dropout_funnel(events: DataFrame, profile: DataFrame, course_steps: DataFrame) -> DataFrame:
+    """Per catalogue module: learners who reached it, leavers last seen in it, and their share.
+
+    A learner reaches a module with any valid event on one of its steps. A
+    leaver (gone without finishing) is counted in the module of the step of
+    the leaver's last event, as in ``dropout_steps``.
+    """
+    steps = small_side(course_steps.select("step_id", "module_no"))
+    reached = (
+        events.where(F.col("step_id").isNotNull())
+        .select("user_id", "step_id")
+        .join(steps, "step_id")
+        .select("module_no", "user_id")
+        .distinct()
+        .groupBy("module_no")
+        .agg(F.count("*").alias("reached_users"))
+    )
+    left = (
+        dropout_steps(events, profile, course_steps.select("step_id", "position"))
+        .join(steps, "step_id")
+        .groupBy("module_no")
+        .agg(F.sum("leavers").alias("leavers"))
+    )
+    modules = course_steps.select("module_no").distinct()
+    return (
+        modules.join(reached, "module_no", "left")
+        .join(left, "module_no", "left")
+        .select(
+            "module_no",
+            F.coalesce("reached_users", _zero()).alias("reached_users"),
+            F.coalesce(F.col("leavers").cast("bigint"), _zero()).alias("leavers"),
+            ratio_or("leavers", "reached_users", None).alias("leaver_share"),
+        )
+    )

@@ -149,3 +149,19 @@ SELECT d.day, coalesce(discovered, 0)::BIGINT AS discovered, coalesce(viewed, 0)
        coalesce(correct, 0)::BIGINT AS correct, coalesce(wrong, 0)::BIGINT AS wrong, coalesce(new_users, 0)::BIGINT AS new_users
 FROM d LEFT JOIN ev USING (day) LEFT JOIN sb USING (day) LEFT JOIN nu USING (day)
 """
+
+
+def module_dropout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return course.module_dropout_funnel(t.events, prof.user_profile(t.events, t.submissions), t.course_steps)
+
+
+MODULE_DROPOUT_FUNNEL_SQL = f"""
+WITH r AS (SELECT c.module_no, count(DISTINCT e.user_id) AS reached_users
+           FROM {_E} e JOIN course_steps c ON c.step_id = e.step_id GROUP BY c.module_no),
+d AS (SELECT c.module_no, sum(leavers) AS leavers FROM ({DROPOUT_STEPS_SQL}) x JOIN course_steps c ON c.step_id = x.step_id GROUP BY c.module_no),
+m AS (SELECT DISTINCT module_no FROM course_steps)
+SELECT m.module_no, coalesce(reached_users, 0)::BIGINT AS reached_users, coalesce(leavers, 0)::BIGINT AS leavers,
+       CASE WHEN coalesce(reached_users, 0) = 0 THEN NULL ELSE coalesce(leavers, 0) / reached_users END AS leaver_share
+FROM m LEFT JOIN r USING (module_no) LEFT JOIN d USING (module_no)
+"""

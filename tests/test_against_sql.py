@@ -47,6 +47,7 @@ CASES = {
     "pre_start_submissions": (course.pre_start_submissions, course.PRE_START_SUBMISSIONS_SQL),
     "unknown_steps": (course.unknown_steps, course.UNKNOWN_STEPS_SQL),
     "daily_activity_summary": (course.daily_activity_summary, course.DAILY_ACTIVITY_SUMMARY_SQL),
+    "module_dropout_funnel": (course.module_dropout_funnel, course.MODULE_DROPOUT_FUNNEL_SQL),
     "stratified_folds": (modelling.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),
     "knn_scores": (modelling.knn_scores, modelling.KNN_SCORES_SQL),
     "knn_grid_search": (modelling.knn_grid_search, modelling.KNN_GRID_SEARCH_SQL),
