@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from learnflow.config import DEFAULT, Config
 from learnflow.operators import knn, metrics, sampling, tuning
 from learnflow.operators.features import FEATURES
-from learnflow.plans.profiling import TRAINING_SET_SQL, training_set
+from learnflow.plans.profiling import EARLY_FEATURES_SQL, TRAINING_SET_SQL, USER_PROFILE_SQL, training_set
 from learnflow.session import materialize, run_dir
 
 
@@ -101,3 +101,46 @@ def approx_knn_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return metrics.predict_from_score(joined.withColumn("score", F.coalesce("score", prior))).select(
         "user_id", "label", "score", "prediction"
     )
+
+
+def knn_risk_ranking(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n: int = 100) -> DataFrame:
+    """Still-active learners who have not finished, ranked by risk from the tuned neighbour classifier.
+
+    k is tuned by 10-fold accuracy on the whole training set; each candidate's
+    risk is the share of label 0 among its k nearest training learners.
+    """
+    from learnflow.operators import features as feat
+    from learnflow.operators import profile as prof
+    from learnflow.plans.tables import load
+
+    t = load(spark, data_dir)
+    ts = training_set(spark, data_dir, cfg)
+    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(ts, cfg.folds), cfg.folds)
+    best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
+    profile = prof.user_profile(t.events, t.submissions, cfg)
+    open_users = profile.where(
+        F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & ~F.col("passed_course")
+    ).select("user_id")
+    candidates = feat.early_features(t.events, t.submissions, cfg).join(open_users, "user_id")
+    scores = tuning.knn_predict(candidates, ts, best_k).withColumnRenamed("qid", "user_id")
+    return metrics.at_risk(scores, n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))
+
+
+KNN_RISK_RANKING_SQL = f"""
+WITH t AS ({{training_set}}),
+g AS ({{grid}}),
+bk AS (SELECT k FROM g WHERE rank = 1),
+p AS ({{user_profile}}),
+f AS ({{early_features}}),
+c AS (SELECT f.* FROM f JOIN p USING (user_id) WHERE p.min_timestamp IS NOT NULL AND NOT p.is_gone_user AND NOT p.passed_course),
+nb AS (SELECT a.user_id, b.label, row_number() OVER (PARTITION BY a.user_id ORDER BY {_DIST}, b.user_id) AS r FROM c a, t b),
+s AS (SELECT user_id, 1 - avg(label) AS risk FROM nb WHERE r <= (SELECT k FROM bk) GROUP BY user_id)
+SELECT user_id, risk, CAST(row_number() OVER (ORDER BY risk DESC, user_id) AS INTEGER) AS rank
+FROM s ORDER BY risk DESC, user_id LIMIT 100
+"""
+KNN_RISK_RANKING_SQL = (
+    KNN_RISK_RANKING_SQL.replace("{grid}", KNN_GRID_SEARCH_SQL)
+    .replace("{training_set}", TRAINING_SET_SQL)
+    .replace("{user_profile}", USER_PROFILE_SQL)
+    .replace("{early_features}", EARLY_FEATURES_SQL)
+)

@@ -51,6 +51,7 @@ CASES = {
     "stratified_folds": (modelling.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),
     "knn_scores": (modelling.knn_scores, modelling.KNN_SCORES_SQL),
     "knn_grid_search": (modelling.knn_grid_search, modelling.KNN_GRID_SEARCH_SQL),
+    "knn_risk_ranking": (modelling.knn_risk_ranking, modelling.KNN_RISK_RANKING_SQL),
 }
 
 
