@@ -1,177 +1,94 @@
-"""Gradient-boosted trees with logistic loss, grown for many models at once with Spark joins.
-
-A grid search needs hundreds of small boosted models (every setting on every
-fold). Fitting them one at a time costs a series of Spark jobs per tree
-level per model. Here all models grow together: each tree level of each
-boosting round is one pass of grouped aggregations and one join over a
-single table of rows tagged with their model, so the number of jobs depends
-on the rounds and the depth, not on the number of models.
-
-The learner is the second-order (Newton) variant of gradient boosting: per
-row the gradient ``g = w (p - y)`` and hessian ``h = w p (1 - p)`` of the
-logistic loss at the current margin; a split's gain is
-``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)`` with the L2 leaf penalty ``l`` = 1;
-each side of a split needs a hessian sum of at least 1; a leaf's value is
-``-G / (H + l)`` times the learning rate; the first margin is 0 (p = 0.5).
-Trees grow level by level to their maximum depth. Split candidates are the
-distinct values of each feature, or quantile cut points when a feature has
-more than ``max_bins`` of them.
-
-Training rows are folded into distinct (features, label) rows weighted by
-their count, which gives the same model. Rows to be scored ride along with
-weight 0: they follow every split and collect every leaf value without
-changing any sum.
+"""Gradient-boosted trees for bounded training sets, fitted in one process with NumPy.
+
+A search needs hundreds of small models. Each fits in one task, so Spark runs
+them side by side (``tree_tuning``), and one fit costs no Spark jobs at all.
+
+The learner is the second-order variant of boosting with logistic loss: per
+row the gradient ``g = w (p - y)`` and hessian ``h = w p (1 - p)``; a split
+gains ``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)`` with the leaf penalty ``l``;
+each side needs a hessian sum of at least 1; a leaf is worth ``-G / (H + l)``
+times the learning rate; the first margin is 0. Split candidates are the
+distinct values of a feature, or its quantiles beyond ``MAX_BINS`` of them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
-from learnflow.operators.features import FEATURES
-from learnflow.session import checkpoint_root, cut_lineage
+import numpy as np
 
 L2 = 1.0
 MIN_CHILD_WEIGHT = 1.0
-MAX_BINS = 64
+MAX_BINS = 256
 MIN_GAIN = 1e-9
 
 
-def candidates(rows: DataFrame, features: list[str] = FEATURES, max_bins: int = MAX_BINS) -> list[list[float]]:
-    """Split candidates per feature; a value goes left of candidate t when it is below t."""
-    out = []
-    for f in features:
-        values = rows.select(F.col(f).cast("double").alias("v")).where(F.col("v").isNotNull()).distinct()
-        few = values.limit(max_bins + 1).collect()
-        if len(few) <= max_bins:
-            out.append(sorted(r["v"] for r in few)[1:])
-        else:
-            cuts = values.approxQuantile("v", [i / max_bins for i in range(1, max_bins)], 1.0 / (4 * max_bins))
-            out.append(sorted(set(cuts)))
-    return out
-
-
-def with_bins(rows: DataFrame, cuts: list[list[float]], features: list[str] = FEATURES) -> DataFrame:
-    """Add ``b0``, ``b1``, ...: per feature, how many candidates are at or below the value."""
-    out = rows
-    for i, (f, c) in enumerate(zip(features, cuts)):
-        if not c:
-            out = out.withColumn(f"b{i}", F.lit(0))
-            continue
-        src = f"_bin_src{i}"
-        out = Bucketizer(splits=[float("-inf"), *c, float("inf")], inputCol=src, outputCol=f"b{i}").transform(
-            out.withColumn(src, F.col(f).cast("double"))
-        )
-        out = out.withColumn(f"b{i}", F.col(f"b{i}").cast("int")).drop(src)
+@dataclass
+class BoostedTrees:
+    """Trees as arrays (tree, node): node ``i`` sends values below ``cut`` to ``2i + 1``, others to ``2i + 2``."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    leaf: np.ndarray
+
+    def margins(self, x: np.ndarray, rounds: list[int] | None = None) -> np.ndarray:
+        """The log-odds of label 1 per row after all trees, or one column per count in ``rounds``."""
+        wanted = rounds or [len(self.leaf)]
+        total, out = np.zeros(len(x)), np.zeros((len(x), len(wanted)))
+        rows, inner = np.arange(len(x)), self.feature.shape[1]
+        for t in range(max(wanted)):
+            node = np.zeros(len(x), np.int64)
+            while len(node) and node[0] < inner:
+                node = 2 * node + 1 + (x[rows, self.feature[t, node]] >= self.cut[t, node])
+            total += self.leaf[t, node - inner]
+            for k, r in enumerate(wanted):
+                if r == t + 1:
+                    out[:, k] = total
+        return out if rounds else out[:, 0]
+
+
+def probability(margin: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(margin, -500, 500)))
+
+
+def candidates(column: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
+    """Split candidates of one feature: every distinct value but the smallest, or as many quantiles as allowed."""
+    values = np.unique(column)
+    return values[1:] if len(values) <= max_bins else np.unique(np.quantile(column, np.arange(1, max_bins) / max_bins))
+
+
+def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int, depth: int, rate: float) -> BoostedTrees:
+    """Grow ``rounds`` trees of ``depth`` levels on rows ``x`` with labels ``y`` (0 or 1)."""
+    cuts = [candidates(c) for c in x.T]
+    n, features, bins = len(x), x.shape[1], max(map(len, cuts)) + 1
+    binned = np.stack([np.searchsorted(c, v, side="right") for c, v in zip(cuts, x.T)], axis=1)
+    place = binned + np.arange(features) * bins
+    inner = 2**depth - 1
+    out = BoostedTrees(np.zeros((rounds, inner), np.int64), np.full((rounds, inner), np.inf), np.zeros((rounds, inner + 1)))
+    margin, rows = np.zeros(n), np.arange(n)
+    for t in range(rounds):
+        p = probability(margin)
+        g, h = weight * (p - y), weight * p * (1 - p)
+        node = np.zeros(n, np.int64)
+        for level in range(depth):
+            width, first = 2**level, 2**level - 1
+            flat = ((node - first)[:, None] * (features * bins) + place).ravel()
+            sums = [np.bincount(flat, np.repeat(v, features), width * features * bins).reshape(width, features, bins).cumsum(axis=2) for v in (g, h)]
+            left_g, left_h = (s[:, :, :-1] for s in sums)
+            all_g, all_h = (s[:, :1, -1:] for s in sums)
+            right_g, right_h = all_g - left_g, all_h - left_h
+            gain = left_g**2 / (left_h + L2) + right_g**2 / (right_h + L2) - all_g**2 / (all_h + L2)
+            gain[(left_h < MIN_CHILD_WEIGHT) | (right_h < MIN_CHILD_WEIGHT)] = 0
+            gain = gain.reshape(width, -1)
+            best = gain.argmax(axis=1) if gain.shape[1] else np.zeros(width, np.int64)
+            splits = gain[np.arange(width), best] > MIN_GAIN if gain.shape[1] else np.zeros(width, bool)
+            f, b = np.divmod(best, max(1, bins - 1))
+            for k in np.flatnonzero(splits).tolist():
+                out.feature[t, first + k], out.cut[t, first + k] = f[k], cuts[f[k]][b[k]]
+            # A node without a split sends all its rows left.
+            own = node - first
+            node = 2 * node + 1 + (splits[own] & (binned[rows, f[own]] > b[own]))
+        own = node - inner
+        out.leaf[t] = -rate * np.bincount(own, g, inner + 1) / (np.bincount(own, h, inner + 1) + L2)
+        margin += out.leaf[t, own]
     return out
-
-
-def fit_and_score(
-    train: DataFrame,
-    score: DataFrame,
-    settings: DataFrame,
-    rounds: list[int],
-    features: list[str] = FEATURES,
-) -> DataFrame:
-    """Grow every model of ``settings`` and score its rows after each round count in ``rounds``.
-
-    ``train``: ``model``, the features and ``label`` (one row per training
-    row of that model). ``score``: ``model``, ``row_id``, the features and
-    ``label``. ``settings``: ``model``, ``rate``, ``depth``. Returns
-    ``model``, ``rounds``, ``row_id``, ``label`` and ``score`` (probability
-    of label 1).
-    """
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    cuts = candidates(train, features)
-    bins = [f"b{i}" for i in range(len(features))]
-    params = F.broadcast(settings.select("model", F.col("rate").cast("double"), F.col("depth").cast("int")))
-    folded = (
-        with_bins(train, cuts, features)
-        .groupBy("model", *bins, "label")
-        .agg(F.count("*").cast("double").alias("w"))
-        .select("model", *bins, F.col("label").cast("double").alias("y"), "w", F.lit(None).cast("long").alias("row_id"))
-    )
-    scored = with_bins(score, cuts, features).select(
-        "model", *bins, F.col("label").cast("double").alias("y"), F.lit(0.0).alias("w"), F.col("row_id").cast("long")
-    )
-    state = (
-        folded.unionByName(scored)
-        .join(params, "model")
-        .withColumns({"margin": F.lit(0.0), "node": F.lit(0), "open": F.lit(True)})
-        .transform(cut_lineage)
-    )
-    max_depth = settings.agg(F.max("depth")).first()[0]
-    snapshots = []
-    for r in range(1, max(rounds) + 1):
-        p = 1.0 / (1.0 + F.exp(-F.col("margin")))
-        state = state.withColumns(
-            {"g": F.col("w") * (p - F.col("y")), "h": F.col("w") * p * (1.0 - p), "node": F.lit(0), "open": F.lit(True)}
-        )
-        for level in range(max_depth):
-            # Each level reads the previous table twice (sums and moves), so its lineage is cut here.
-            state = _grow_level(state, bins, level).transform(cut_lineage)
-        leaves = (
-            state.where(F.col("w") > 0)
-            .groupBy("model", "node")
-            .agg((-F.sum("g") / (F.sum("h") + L2)).alias("leaf"))
-        )
-        state = (
-            state.join(F.broadcast(leaves), ["model", "node"], "left")
-            .withColumn("margin", F.col("margin") + F.coalesce(F.col("leaf"), F.lit(0.0)) * F.col("rate"))
-            .drop("leaf", "g", "h")
-        )
-        state = state.transform(cut_lineage)
-        if r in rounds:
-            snapshots.append(
-                state.where(F.col("row_id").isNotNull()).select(
-                    "model", F.lit(r).alias("rounds"), "row_id", F.col("y").cast("int").alias("label"),
-                    (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("score"),
-                ).transform(cut_lineage)
-            )
-    out = snapshots[0]
-    for s in snapshots[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def _grow_level(state: DataFrame, bins: list[str], level: int) -> DataFrame:
-    """Split every open node of every model deeper than ``level`` at its best candidate."""
-    growing = F.col("open") & (F.col("depth") > level)
-    # One shuffle by (model, node): the aggregation and both windows below reuse its partitioning.
-    active = state.where(growing & (F.col("w") > 0)).repartition("model", "node")
-    hist = (
-        active.select("model", "node", "g", "h", F.posexplode(F.array(*[F.col(b) for b in bins])).alias("j", "b"))
-        .groupBy("model", "node", "j", "b")
-        .agg(F.sum("g").alias("sg"), F.sum("h").alias("sh"))
-    )
-    upto = Window.partitionBy("model", "node", "j").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("model", "node", "j")
-    cum = hist.select(
-        "model", "node", "j", "b",
-        F.sum("sg").over(upto).alias("GL"), F.sum("sh").over(upto).alias("HL"),
-        F.sum("sg").over(whole).alias("G"), F.sum("sh").over(whole).alias("H"),
-    )
-    gain = (
-        F.col("GL") * F.col("GL") / (F.col("HL") + L2)
-        + (F.col("G") - F.col("GL")) * (F.col("G") - F.col("GL")) / (F.col("H") - F.col("HL") + L2)
-        - F.col("G") * F.col("G") / (F.col("H") + L2)
-    )
-    valid = cum.where((F.col("HL") >= MIN_CHILD_WEIGHT) & (F.col("H") - F.col("HL") >= MIN_CHILD_WEIGHT)).withColumn("gain", gain)
-    best_first = Window.partitionBy("model", "node").orderBy(F.col("gain").desc(), "j", "b")
-    splits = (
-        valid.where(F.col("gain") > MIN_GAIN)
-        .withColumn("_r", F.row_number().over(best_first))
-        .where(F.col("_r") == 1)
-        .select("model", "node", F.col("j").alias("sj"), F.col("b").alias("sb"))
-    )
-    # At most one row per open node of the level: small next to the rows.
-    moved = state.join(F.broadcast(splits), ["model", "node"], "left")
-    value = F.element_at(F.array(*[F.col(b) for b in bins]), F.col("sj") + 1)
-    split_here = growing & F.col("sj").isNotNull()
-    return moved.select(
-        *[c for c in state.columns if c not in ("node", "open")],
-        F.when(split_here, F.col("node") * 2 + 1 + (value > F.col("sb")).cast("int")).otherwise(F.col("node")).alias("node"),
-        split_here.alias("open"),
-    )
