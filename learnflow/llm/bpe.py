@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers; beyond that it forgets them all and starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 #: How byte-level tokenizers split text into words.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -108,7 +108,7 @@ class Backtracking:
         for r, t in enumerate(self.tokens):
             self.automaton.add_word(t.decode("latin-1"), r)
         self.automaton.make_automaton()
-        self.compatible = functools.lru_cache(maxsize=1 << 20)(self._compatible)
+        self.compatible = functools.lru_cache(maxsize=1 << 17)(self._compatible)
 
     def _compatible(self, a: int, b: int) -> bool:
         """Whether ``a`` and ``b`` stay apart when their bytes are encoded together.
