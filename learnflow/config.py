@@ -19,6 +19,8 @@ class Config:
     test_fraction: float = 0.2
     seed: int = 42
     folds: int = 10
+    # Distinct labelled rows that a boosted model is fitted on, at most; scoring has no limit.
+    fit_rows: int = 200_000
     # Action and status values the features and profile count; matching is exact.
     actions: tuple[str, ...] = ("discovered", "viewed", "passed")
     statuses: tuple[str, ...] = ("correct", "wrong")

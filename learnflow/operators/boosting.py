@@ -1,7 +1,7 @@
 """Gradient-boosted trees for bounded training sets, fitted in one process with NumPy.
 
 A search needs hundreds of small models. Each fits in one task, so Spark runs
-them side by side (``tree_tuning``), and one fit costs no Spark jobs at all.
+them side by side (``boosted_tuning``), and one fit costs no Spark jobs at all.
 
 The learner is the second-order variant of boosting with logistic loss: per
 row the gradient ``g = w (p - y)`` and hessian ``h = w p (1 - p)``; a split
@@ -19,7 +19,7 @@ import numpy as np
 
 L2 = 1.0
 MIN_CHILD_WEIGHT = 1.0
-MAX_BINS = 256
+MAX_BINS = 64
 MIN_GAIN = 1e-9
 
 
@@ -71,8 +71,10 @@ def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int, depth: in
         g, h = weight * (p - y), weight * p * (1 - p)
         node = np.zeros(n, np.int64)
         for level in range(depth):
-            width, first = 2**level, 2**level - 1
-            flat = ((node - first)[:, None] * (features * bins) + place).ravel()
+            # Only nodes that hold rows, of which there are no more than rows.
+            held, own = np.unique(node, return_inverse=True)
+            width = len(held)
+            flat = (own[:, None] * (features * bins) + place).ravel()
             sums = [np.bincount(flat, np.repeat(v, features), width * features * bins).reshape(width, features, bins).cumsum(axis=2) for v in (g, h)]
             left_g, left_h = (s[:, :, :-1] for s in sums)
             all_g, all_h = (s[:, :1, -1:] for s in sums)
@@ -84,9 +86,8 @@ def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int, depth: in
             splits = gain[np.arange(width), best] > MIN_GAIN if gain.shape[1] else np.zeros(width, bool)
             f, b = np.divmod(best, max(1, bins - 1))
             for k in np.flatnonzero(splits).tolist():
-                out.feature[t, first + k], out.cut[t, first + k] = f[k], cuts[f[k]][b[k]]
+                out.feature[t, held[k]], out.cut[t, held[k]] = f[k], cuts[f[k]][b[k]]
             # A node without a split sends all its rows left.
-            own = node - first
             node = 2 * node + 1 + (splits[own] & (binned[rows, f[own]] > b[own]))
         own = node - inner
         out.leaf[t] = -rate * np.bincount(own, g, inner + 1) / (np.bincount(own, h, inner + 1) + L2)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnflow.operators.joins import small_side
 from learnflow.operators.ranking import running_totals
 from learnflow.operators.stats import count_where
 
@@ -108,6 +109,22 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group and score decile: ``users``, their ``mean_score``, and ``finish_share``, those with label 1.
+
+    A row's decile comes from the share of rows with a strictly lower score,
+    so equal scores share one, and a decile may be empty.
+    """
+    per = scored.groupBy(*by, "score").agg(F.count("*").alias("n"), F.sum("label").alias("pos"))
+    ranked = running_totals(per, by, "score", {"upto": "n"})
+    totals = scored.groupBy(*by).agg(F.count("*").alias("total"))
+    decile = (1 + F.floor(10 * (F.col("upto") - F.col("n")) / F.col("total"))).cast("int")
+    users = F.sum("n")
+    return ranked.join(small_side(totals), by).groupBy(*by, decile.alias("decile")).agg(
+        users.alias("users"), (F.sum(F.col("score") * F.col("n")) / users).alias("mean_score"), (F.sum("pos") / users).alias("finish_share")
+    )
+
+
 def _rate(a: str, b: str) -> F.Column:
     return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 

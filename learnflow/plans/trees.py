@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
-from learnflow.operators import metrics, models, registry, sampling, tree_tuning, tuning
+from learnflow.operators import boosted_tuning, boosting, metrics, models, registry, sampling, tree_tuning, tuning
 from learnflow.operators import profile as prof
 from learnflow.operators import features as feat
 from learnflow.operators.features import FEATURES
 from learnflow.plans.profiling import training_set
 from learnflow.plans.tables import load
-from learnflow.session import run_dir
+from learnflow.session import materialize, run_dir
 
 
-def _sides(spark: SparkSession, data_dir: str, cfg: Config) -> tuple[DataFrame, DataFrame]:
-    sides = sampling.split(training_set(spark, data_dir, cfg), cfg.test_fraction, cfg.seed).cache()
+def _labelled(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
+    """The training set, written once for all that a job does with it."""
+    return materialize(training_set(spark, data_dir, cfg), run_dir(spark, "training-set"))
+
+
+def _sides(labelled: DataFrame, cfg: Config) -> tuple[DataFrame, DataFrame]:
+    sides = materialize(sampling.split(labelled, cfg.test_fraction, cfg.seed), run_dir(labelled.sparkSession, "sides"))
     return sides.where(F.col("side") == "train").drop("side"), sides.where(F.col("side") == "test").drop("side")
 
 
@@ -31,7 +36,7 @@ def _write_reports(scored: DataFrame, out: str) -> None:
 
 def forest_baseline(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Untuned 200-tree forest fitted on the train side; test-side scores, with reports written beside them."""
-    train, test = _sides(spark, data_dir, cfg)
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
     model = models.forest(num_trees=200, seed=cfg.seed).fit(models.prepared(models.assemble(train), ["user_id"]))
     out = run_dir(spark, "forest_baseline")
     models.score(model, test).write.parquet(f"{out}/scores")
@@ -40,64 +45,56 @@ def forest_baseline(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
     return scored
 
 
-def _weighted(train: DataFrame) -> DataFrame:
-    return models.prepared(models.distinct_weighted(train), ["label", *FEATURES])
-
-
 def _grid(kind: str, train: DataFrame, cfg: Config) -> DataFrame:
-    grid = tree_tuning.FOREST_GRID if kind == "forest" else tree_tuning.BOOSTED_GRID
-    metric = "accuracy" if kind == "forest" else "auc"
     folds = sampling.stratified_folds(train, cfg.folds)
-    settings = {"kind": kind, "grid": grid, "metric": metric, "folds": cfg.folds, "seed": cfg.seed}
-    return registry.cached(
-        f"{kind}_grid", train, settings, lambda: tree_tuning.grid_search(folds, kind, grid, metric, cfg.folds, cfg.seed)
-    )
+    if kind == "boosted":
+        settings = {"grid": boosted_tuning.GRID, "folds": cfg.folds, "seed": cfg.seed, "rows": cfg.fit_rows}
+        settings |= {"bins": boosting.MAX_BINS, "l2": boosting.L2, "child": boosting.MIN_CHILD_WEIGHT}
+        return registry.cached("boosted_grid", train, settings, lambda: boosted_tuning.grid_search(folds, cfg))
+    grid = tree_tuning.FOREST_GRID
+    settings = {"kind": kind, "grid": grid, "metric": "accuracy", "folds": cfg.folds, "seed": cfg.seed, "bins": models.MAX_BINS}
+    return registry.cached("forest_grid", train, settings, lambda: tree_tuning.grid_search(folds, kind, grid, "accuracy", cfg.folds, cfg.seed))
 
 
-def _refit(kind: str, best: dict, train: DataFrame, cfg: Config):
-    if kind == "forest":
-        est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
-    else:
-        est = models.boosted(rounds=best["num_rounds"], max_depth=best["max_depth"], rate=best["learning_rate"], seed=cfg.seed)
-        return est.fit(_weighted(train))
-    return est.fit(models.prepared(models.assemble(train), ["user_id"]))
+def _tuned_boosted(best: dict, train: DataFrame, cfg: Config) -> boosting.BoostedTrees:
+    return boosted_tuning.fit(train, cfg, best["num_rounds"], best["max_depth"], best["learning_rate"])
 
 
-def _tuned_scores(kind: str, spark: SparkSession, data_dir: str, cfg: Config) -> tuple[DataFrame, DataFrame]:
+def _tuned_scores(kind: str, sides: tuple[DataFrame, DataFrame], cfg: Config) -> tuple[DataFrame, DataFrame]:
     """(grid result, test-side scores of the refitted rank 1 candidate), both written as tables."""
-    train, test = _sides(spark, data_dir, cfg)
+    train, test = sides
     grid = _grid(kind, train, cfg)
-    model = _refit(kind, tree_tuning.best_setting(grid), train, cfg)
-    out = run_dir(spark, f"{kind}_tuned")
-    models.score(model, test).write.parquet(f"{out}/scores")
-    return grid, spark.read.parquet(f"{out}/scores")
+    best = tree_tuning.best_setting(grid)
+    if kind == "boosted":
+        scored = boosted_tuning.score(_tuned_boosted(best, train, cfg), test)
+    else:
+        est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
+        scored = models.score(est.fit(models.prepared(models.assemble(train), ["user_id"])), test)
+    return grid, materialize(scored, f"{run_dir(train.sparkSession, f'{kind}_tuned')}/scores")
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("forest", spark, data_dir, cfg)[0].select("max_depth", "min_leaf", "num_trees", "mean_accuracy", "rank")
+    return _tuned_scores("forest", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[0].select("max_depth", "min_leaf", "num_trees", "mean_accuracy", "rank")
 
 
 def forest_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("forest", spark, data_dir, cfg)[1]
+    return _tuned_scores("forest", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[1]
 
 
 def boosted_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("boosted", spark, data_dir, cfg)[0].select(
+    return _tuned_scores("boosted", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[0].select(
         "learning_rate", "max_depth", "num_rounds", "mean_auc", "rank"
     )
 
 
 def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Boosted trees with default settings: 100 rounds, depth 6, learning rate 0.3."""
-    train, test = _sides(spark, data_dir, cfg)
-    model = models.boosted(rounds=100, max_depth=6, rate=0.3, seed=cfg.seed).fit(_weighted(train))
-    out = run_dir(spark, "boosted_scores")
-    models.score(model, test).write.parquet(out)
-    return spark.read.parquet(out)
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    return materialize(boosted_tuning.score(boosted_tuning.fit(train, cfg), test), run_dir(spark, "boosted_scores"))
 
 
-def _knn_tuned_scores(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
-    train, test = _sides(spark, data_dir, cfg)
+def _knn_tuned_scores(sides: tuple[DataFrame, DataFrame], cfg: Config) -> DataFrame:
+    train, test = sides
     ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds), cfg.folds)
     best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
     scores = tuning.knn_predict(test, train, best_k).withColumnRenamed("qid", "user_id")
@@ -106,10 +103,11 @@ def _knn_tuned_scores(spark: SparkSession, data_dir: str, cfg: Config) -> DataFr
 
 def _all_test_scores(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
     """Test-side scores of the three tuned models, one table, written and read back."""
+    sides = _sides(_labelled(spark, data_dir, cfg), cfg)
     parts = {
-        "random_forest": _tuned_scores("forest", spark, data_dir, cfg)[1],
-        "knn": _knn_tuned_scores(spark, data_dir, cfg),
-        "boosted_trees": _tuned_scores("boosted", spark, data_dir, cfg)[1],
+        "random_forest": _tuned_scores("forest", sides, cfg)[1],
+        "knn": _knn_tuned_scores(sides, cfg),
+        "boosted_trees": _tuned_scores("boosted", sides, cfg)[1],
     }
     scored = reduce(
         DataFrame.unionByName,
@@ -131,6 +129,11 @@ def model_roc_curves(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT)
     return points.join(area, "model").select("model", "threshold", "fpr", "tpr", F.col("area").alias("auc"))
 
 
+def model_calibration(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Whether predicted probabilities can be taken at their word: per model and score decile, predicted and observed shares."""
+    return metrics.calibration(_all_test_scores(spark, data_dir, cfg), ["model"])
+
+
 def at_risk_users(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n: int = 100) -> DataFrame:
     """Still-active learners who have not finished, ranked by predicted risk of not finishing.
 
@@ -138,14 +141,14 @@ def at_risk_users(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n:
     training set and score the early features of the censored learners.
     """
     t = load(spark, data_dir)
-    ts = training_set(spark, data_dir, cfg)
-    train, _ = _sides(spark, data_dir, cfg)
+    ts = _labelled(spark, data_dir, cfg)
+    train, _ = _sides(ts, cfg)
     best = tree_tuning.best_setting(_grid("boosted", train, cfg))
-    model = _refit("boosted", best, ts, cfg)
+    model = _tuned_boosted(best, ts, cfg)
     profile = prof.user_profile(t.events, t.submissions, cfg)
     open_users = profile.where(
         F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & ~F.col("passed_course")
     ).select("user_id")
     candidates = feat.early_features(t.events, t.submissions, cfg).join(open_users, "user_id")
-    scored = models.score(model, candidates.withColumn("label", F.lit(0)))
+    scored = boosted_tuning.score(model, candidates.withColumn("label", F.lit(0)))
     return metrics.at_risk(scored, n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))

@@ -1,9 +1,10 @@
-"""Jointly grown boosted models against a direct NumPy version of the same algorithm."""
+"""Boosted trees against a direct version of the same algorithm, and their grid search."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from learnflow.operators import boosting
+from learnflow.config import DEFAULT
+from learnflow.operators import boosted_tuning, boosting, metrics
 
 FEATS = ["a", "b"]
 
@@ -51,20 +52,48 @@ def _reference(x, y, xs, rate, depth, rounds):
     return 1 / (1 + np.exp(-fs))
 
 
-def test_joint_fit_matches_direct_version(spark):
+def test_fit_matches_direct_version():
+    i = np.arange(120)
+    x, y = np.stack([i % 7, i % 5], 1).astype(float), ((i % 7 + i % 3) > 5).astype(float)
+    held = i % 4 == 0
+    for rows, rate, depth in ((~held, 0.3, 2), (i >= 0, 0.1, 3)):
+        trees = boosting.fit(x[rows], y[rows], np.ones(rows.sum()), 8, depth, rate)
+        margins = trees.margins(x[held], [3, 8])
+        for k, rounds in enumerate((3, 8)):
+            # The first trees of a larger model are the smaller model.
+            assert np.allclose(boosting.probability(margins[:, k]), _reference(x[rows], y[rows], x[held], rate, depth, rounds), atol=1e-12)
+
+
+def test_weights_stand_for_repeated_rows():
+    x, y = np.array([[0.0], [1], [1], [1], [2], [2], [3], [3]] * 3), np.array([0.0, 0, 0, 1, 1, 1, 1, 0] * 3)
+    rows, counts = np.unique(np.column_stack([x, y]), axis=0, return_counts=True)
+    one, two = boosting.fit(x, y, np.ones(len(x)), 5, 2, 0.3), boosting.fit(rows[:, :1], rows[:, 1], counts.astype(float), 5, 2, 0.3)
+    assert np.allclose(one.margins(x), two.margins(x))
+
+
+def test_grid_search_ranks_candidates(spark):
     i = F.col("id")
-    df = spark.range(120).select(
-        i.alias("row_id"), (i % 7).cast("double").alias("a"), (i % 5).cast("double").alias("b"),
-        ((i % 7 + i % 3) > 5).cast("int").alias("label"),
+    rows = spark.range(400).select(
+        i.alias("user_id"), (i % 17).alias("correct"), (i % 7).alias("wrong"), (1 + i % 11).alias("steps_tried"), (1 + i % 4).alias("days"),
+        (i % 5).alias("viewed"), F.coalesce(F.try_divide(i % 17, i % 17 + i % 7), F.lit(0.0)).alias("correct_ratio"),
+        ((i % 17 + i % 3) > 9).cast("int").alias("label"), (i % 4).cast("int").alias("fold"),
     )
-    train = df.where("row_id % 4 != 0").withColumn("model", F.lit(0)).unionByName(df.withColumn("model", F.lit(1)))
-    score = df.where("row_id % 4 = 0").withColumn("model", F.lit(0)).unionByName(df.where("row_id % 4 = 0").withColumn("model", F.lit(1)))
-    settings = spark.createDataFrame([(0, 0.3, 2), (1, 0.1, 3)], "model int, rate double, depth int")
-    out = boosting.fit_and_score(train.drop("row_id"), score, settings, [3], FEATS)
-    pdf = df.toPandas()
-    x, y = pdf[FEATS].to_numpy(float), pdf["label"].to_numpy(float)
-    held = pdf["row_id"].to_numpy() % 4 == 0
-    got0 = out.where("model = 0").orderBy("row_id").toPandas()["score"].to_numpy()
-    got1 = out.where("model = 1").orderBy("row_id").toPandas()["score"].to_numpy()
-    assert np.allclose(got0, _reference(x[~held], y[~held], x[held], 0.3, 2, 3), atol=1e-12)
-    assert np.allclose(got1, _reference(x, y, x[held], 0.1, 3, 3), atol=1e-12)
+    cfg = DEFAULT.with_(folds=4)
+    grid = {"learning_rate": [0.1, 0.01], "max_depth": [2, 3], "num_rounds": [5, 20]}
+    got = boosted_tuning.grid_search(rows, cfg, grid).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 9)) and got[0]["mean_auc"] > 0.85
+    assert [r["mean_auc"] for r in got] == sorted((r["mean_auc"] for r in got), reverse=True)
+    assert got == boosted_tuning.grid_search(rows, cfg, grid).orderBy("rank").collect()
+    # One candidate's mean by the general AUC, fold by fold.
+    one = [r for r in got if (r["learning_rate"], r["max_depth"], r["num_rounds"]) == (0.1, 3, 20)][0]
+    aucs = []
+    for f in range(4):
+        trees = boosted_tuning.fit(rows.where(F.col("fold") != f), cfg, 20, 3, 0.1)
+        aucs.append(metrics.roc_auc(boosted_tuning.score(trees, rows.where(F.col("fold") == f))).first()["roc_auc"])
+    assert abs(one["mean_auc"] - sum(aucs) / 4) < 1e-9
+
+
+def test_calibration_deciles(spark):
+    rows = [("m", 0.1, 0)] * 5 + [("m", 0.5, 1)] * 4 + [("m", 0.9, 1)]
+    got = metrics.calibration(spark.createDataFrame(rows, "model string, score double, label int"), ["model"]).orderBy("decile").collect()
+    assert [(r["decile"], r["users"], r["finish_share"]) for r in got] == [(1, 5, 0.0), (6, 4, 1.0), (10, 1, 1.0)]
