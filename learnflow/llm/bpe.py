@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers; beyond that it forgets them all and starts anew.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 
 #: How byte-level tokenizers split text into words.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -32,6 +33,21 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 UNSETTLED = regex.compile(r"[^\x00-՗‐-⁤₠-₼、-〩ぁ-ゖァ-ヺ一-龥가-힣]")
 
 
+def _latin_split() -> re.Pattern:
+    """``SPLIT`` for texts of characters below U+0530, with each class spelled out, which is searched faster."""
+
+    def spelled(kind: str) -> str:
+        return "".join(re.escape(chr(c)) for c in range(0x530) if regex.match(kind, chr(c)))
+
+    letter, number, space = spelled(r"\p{L}"), spelled(r"\p{N}"), spelled(r"\s")
+    return re.compile(
+        f" ?[{letter}]++| ?[{number}]++|'(?:[stmd]|re|ve|ll)| ?[^{space}{letter}{number}]++|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+LATIN_SPLIT = _latin_split()
+BEYOND_LATIN = re.compile("[^\x00-\u052f]")
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The definition of a byte-level tokenizer; ``folder`` defaults to the environment's ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -55,7 +71,8 @@ class Words(dict):
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.encode = encode or (lambda word: self.library.encode(word, add_special_tokens=False).ids)
+        self.encode = encode or self._by_library
+        self.letters = {b: c for c, b in byte_characters().items()}
         self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -65,6 +82,9 @@ class Words(dict):
         ids = self[word] = tuple(self.encode(word))
         return ids
 
+    def _by_library(self, word: str) -> list[int]:
+        return [t.id for t in self.library.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+
     def ids(self, text: str) -> list[int]:
         """The ids of a whole text; a special token's own string becomes its id."""
         if self.marks and any(s in text for s in self.special):
@@ -73,7 +93,9 @@ class Words(dict):
         return self._plain(text)
 
     def _plain(self, text: str) -> list[int]:
-        if UNSETTLED.search(text):
+        if not BEYOND_LATIN.search(text):
+            found = LATIN_SPLIT.findall(text)
+        elif UNSETTLED.search(text):
             found = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         else:
             found = SPLIT.findall(text)

@@ -3,9 +3,10 @@
 Each 64-bit word starts with a 4-bit selector that says how many ids it
 holds and how wide they are; its other 60 bits hold the ids from the lowest
 bits up. Selector 0 is the escape: the next word holds one value of more
-than 60 bits as it is. A block holds one document::
+than 60 bits as it is. A block holds some consecutive documents::
 
-    words 0-3   "TOKBLOCK", doc_id, number of ids, number of packed words
+    words 0-3   "TOKBLOCK", number of documents, of ids and of packed words
+    then        each document's doc_id, and each document's number of ids
     then        the place of each 1,024th packed word's first id
     then        the packed words
     last        "ENDBLOCK"
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,8 @@ from learnflow.session import materialize, run_dir
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 ESCAPE = 0
 OFFSET_WORDS = 1024
-DOCUMENTS_PER_FILE = 4_096
+#: A block ends after so many documents, or once it has this many ids; a file holds so many blocks.
+BLOCK_DOCUMENTS, BLOCK_IDS, FILE_BLOCKS = 256, 1 << 19, 64
 START, END = b"TOKBLOCK", b"ENDBLOCK"
 
 
@@ -97,11 +100,12 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
-def to_block(doc_id: int, ids: np.ndarray) -> bytes:
-    """One document's block without its end mark."""
-    words, firsts = pack(ids)
-    head = np.array([doc_id, len(ids), len(words)], np.int64)
-    return START + head.astype("<i8").tobytes() + firsts[::OFFSET_WORDS].astype("<i8").tobytes() + words.astype("<u8").tobytes()
+def to_block(doc_ids: list[int], ids: list[list[int]]) -> bytes:
+    """The block of some documents, without its end mark."""
+    sizes = [len(i) for i in ids]
+    words, firsts = pack(np.fromiter(chain.from_iterable(ids), np.int64, sum(sizes)))
+    head = np.array([len(ids), sum(sizes), len(words), *doc_ids, *sizes], "<i8")
+    return START + head.tobytes() + firsts[::OFFSET_WORDS].astype("<i8").tobytes() + words.astype("<u8").tobytes()
 
 
 def blocks(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,34 +114,43 @@ def blocks(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
     while at < len(content):
         if content[at : at + 8] != START:
             raise ValueError(f"no block starts at byte {at}")
-        doc_id, n, count = np.frombuffer(content, "<i8", 3, at + 8).tolist()
-        body = at + 32 + 8 * -(-count // OFFSET_WORDS)
-        at = body + 8 * count + 8
-        if content[at - 8 : at] != END:
-            raise ValueError(f"block of document {doc_id} does not end at byte {at}")
-        yield doc_id, unpack(np.frombuffer(content, "<u8", count, body), n)
+        docs, n, count = np.frombuffer(content, "<i8", 3, at + 8).tolist()
+        doc_ids, sizes = np.frombuffer(content, "<i8", 2 * docs, at + 32).reshape(2, docs)
+        body = at + 32 + 16 * docs + 8 * -(-count // OFFSET_WORDS)
+        end = body + 8 * count + 8
+        if content[end - 8 : end] != END or sizes.sum() != n:
+            raise ValueError(f"the block at byte {at} is damaged")
+        ids, ends = unpack(np.frombuffer(content, "<u8", count, body), n), np.cumsum(sizes).tolist()
+        yield from ((i, ids[e - s : e]) for i, s, e in zip(doc_ids.tolist(), sizes.tolist(), ends))
+        at = end
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int | None = None) -> None:
     """Encode every whole text with the tokenizer ``definition`` and write its ids in ascending doc_id order.
 
     ``end_id``, if given, follows each document. NULL counts as empty. Rows
-    that repeat a doc_id follow each other, each with a block of its own.
+    that repeat a doc_id follow each other, each with its own ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(shared.value)
         last = [] if end_id is None else [end_id]
+        doc_ids, held, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                out = [to_block(i, np.array(words.ids(t or "") + last, np.int64)) for i, t in zip(*(c.to_pylist() for c in part.columns))]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
+            for doc_id, text in zip(*batch.columns):
+                doc_ids.append(doc_id.as_py())
+                held.append(words.ids(text.as_py() or "") + last)
+                size += len(held[-1])
+                if len(held) == BLOCK_DOCUMENTS or size >= BLOCK_IDS:
+                    yield pa.RecordBatch.from_arrays([pa.array([to_block(doc_ids, held)], pa.binary())], names=["record"])
+                    doc_ids, held, size = [], [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([to_block(doc_ids, held)], pa.binary())], names=["record"])
 
     narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     ordered = narrow.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blobs.write(ordered.mapInArrow(run, "record binary"), path, END.decode(), DOCUMENTS_PER_FILE)
+    blobs.write(ordered.mapInArrow(run, "record binary"), path, END.decode(), FILE_BLOCKS)
 
 
 def read_tokens(spark, path: str) -> DataFrame:
