@@ -55,14 +55,14 @@ def targets(sizes: DataFrame, weights: tuple[int, ...], repeats: int) -> DataFra
 
 
 def knapsack(budget: int, items: list[tuple[int, int]]) -> dict[int, int]:
-    """How many documents of each length to take so that their words come closest to ``budget`` from below.
+    """How many documents of each length to take so that their words come closest to ``budget``.
 
-    ``items`` holds (length, documents). Sums that can be reached are the set
+    ``items`` holds (length, documents). Sums up to twice the budget that can be reached are the set
     bits of one number per step; copies of a length are added in powers of two.
     """
-    steps, reach, mask = [], 1, (1 << (budget + 1)) - 1
+    steps, reach, mask = [], 1, (1 << (2 * budget + 1)) - 1
     for length, count in items:
-        count, part = min(count, budget // length), 1
+        count, part = min(count, 2 * budget // length), 1
         while count > 0:
             part = min(part, count)
             steps.append((length, part, reach))
@@ -70,7 +70,10 @@ def knapsack(budget: int, items: list[tuple[int, int]]) -> dict[int, int]:
             count, part = count - part, part * 2
         if reach >> budget & 1:
             break
-    at, taken = reach.bit_length() - 1, {}
+    below = (reach & ((1 << (budget + 1)) - 1)).bit_length() - 1
+    above = reach >> budget
+    over = (above & -above).bit_length() - 1 if above else budget + 1
+    at, taken = (below if budget - below <= over else budget + over), {}
     for length, part, earlier in reversed(steps):
         if not earlier >> at & 1:
             taken[length] = taken.get(length, 0) + part
@@ -92,7 +95,7 @@ def fit(lengths: pd.DataFrame) -> pd.DataFrame:
         extra[i] += more
         rest -= more * w
         free[w] = (n - more, i)
-    for w, more in knapsack(min(rest, KNAPSACK_WORDS), [(w, n) for w, (n, _) in free.items() if n and w <= rest]).items():
+    for w, more in knapsack(min(rest, KNAPSACK_WORDS), [(w, n) for w, (n, _) in free.items() if n and w <= 2 * rest]).items():
         extra[free[w][1]] += more
     return lengths.assign(passes=passes, extra=extra)[["source_key", "size", "passes", "extra"]]
 
