@@ -193,6 +193,12 @@ class Decoder:
         return self.bytes[places].tobytes().decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=2)
+def task_tools(definition: str, backtracking: bool = True) -> tuple[Words, Decoder]:
+    """The encoder and decoder of this Python process: later tasks of a worker find the tables and known words ready."""
+    return Words(definition, Backtracking(definition) if backtracking else None), Decoder(definition)
+
+
 def encode(docs: DataFrame, definition: str, columns: str, row, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Encode every whole text and hand its ids to ``row(ids, decoder)``, which returns the values of ``columns``.
 
@@ -205,7 +211,7 @@ def encode(docs: DataFrame, definition: str, columns: str, row, text: str = "tex
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, decoder = Words(shared.value, Backtracking(shared.value)), Decoder(shared.value)
+        words, decoder = task_tools(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

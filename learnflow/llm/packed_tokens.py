@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.llm import blobs
-from learnflow.llm.bpe import Words
+from learnflow.llm.bpe import task_tools
 from learnflow.operators.joins import small_side
 from learnflow.session import materialize, run_dir
 
@@ -134,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int | None
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(shared.value)
+        words, _ = task_tools(shared.value, backtracking=False)
         last = [] if end_id is None else [end_id]
         doc_ids, held, size = [], [], 0
         for batch in batches:

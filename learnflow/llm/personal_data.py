@@ -96,7 +96,7 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     own, other = nearest(CONTEXT[list(CONTEXT)[kind]]), nearest(ORDINARY)
     return [
         kind, len(span), len(digits), len(set(digits)), sum(c in " .-()" for c in span), span.count("("), span.count("-"), sum(c.isupper() for c in span),
-        own, other, float(own > other), float(before.rstrip(" ").endswith((":", "#", "="))), float(before[-1:] == "\n" or not before),
+        float(own >= 0), float(own > other), float(other > own), float(before.rstrip(" ").endswith((":", "#", "="))), float(before[-1:] == "\n" or not before),
     ]
 
 
@@ -116,8 +116,12 @@ def examples(n: int = EXAMPLES, seed: int = 5) -> list[tuple[str, int, int, int,
     out = []
     while len(out) < n:
         kind, sort = int(rng.integers(len(shapes))), int(rng.integers(4))
-        told = pick(CONTEXT[list(CONTEXT)[kind]]) if sort < 2 else pick(ORDINARY) if sort == 2 else word()
-        lead = f"{word()} {word()} {told}{pick((' ', ': ', ' is ', ' number '))}"
+        told = pick(CONTEXT[list(CONTEXT)[kind]]) if sort < 2 else pick(ORDINARY)
+        # What stands further off, here of any kind, must not decide.
+        further = pick((word(), pick(ORDINARY), pick(CONTEXT[list(CONTEXT)[kind]])))
+        if sort == 3:  # nothing is told at all
+            further = told = word()
+        lead = f"{further} {number(int(rng.integers(1, 9)))} {word()} {told}{pick((' ', ': ', ' is ', ' number '))}"
         text = lead + shapes[kind]() + " " + word()
         # A spelled-out address is one whatever stands before it.
         out += [(text, k, a, b, int(sort < 2 or kind == 3)) for k, a, b in candidates(text) if k == kind]
