@@ -156,13 +156,19 @@ def nearest(
     )
 
 
-def scores_by_k(neighbours: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Running vote share by rank: for each query and each k up to its neighbour count, the score with k neighbours."""
+def scores_by_k(neighbours: DataFrame, by: list[str] | None = None, upto: int = 1) -> DataFrame:
+    """Running vote share by rank: for each query and each k up to its neighbour count, the score with k neighbours.
+
+    For a larger k, up to ``upto``, all its neighbours vote.
+    """
     by = by or []
     w = Window.partitionBy(*by, "qid").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return neighbours.select(
-        *by, "qid", F.col("rank").alias("k"), (F.sum("label").over(w) / F.col("rank")).alias("score")
+    following = F.lead("rank").over(Window.partitionBy(*by, "qid").orderBy("rank"))
+    shares = neighbours.select(
+        *by, "qid", F.col("rank").alias("k"), (F.sum("label").over(w) / F.col("rank")).alias("score"), following.isNull().alias("last")
     )
+    ks = F.sequence(F.col("k"), F.when(F.col("last"), F.greatest("k", F.lit(upto))).otherwise(F.col("k")))
+    return shares.select(*by, "qid", F.explode(ks).alias("k"), "score")
 
 
 def vote(neighbours: DataFrame, by: list[str] | None = None) -> DataFrame:

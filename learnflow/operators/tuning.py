@@ -29,8 +29,8 @@ def knn_fold_accuracy(
     """Mean held-out accuracy per k over ``folds`` folds (rows carry a ``fold`` column), ranked.
 
     Returns ``by``, ``k``, ``mean_accuracy`` and ``rank`` (1 = best, ties to
-    smaller k). A k larger than the smallest fold's reference count is
-    skipped.
+    smaller k). When a fold has fewer than k references, all of them vote;
+    with ``by``, a k above the smallest reference count is skipped.
     """
     by = by or []
     groups = [*by, "_f"]
@@ -40,7 +40,7 @@ def knn_fold_accuracy(
     fold_sizes = refs.groupBy(*groups).agg(F.count("*").alias("_n"))
     truth = queries.select(*groups, F.col("user_id").alias("qid"), "label")
     per_k = (
-        knn.scores_by_k(nb, groups)
+        knn.scores_by_k(nb, groups, max(ks))
         .where(F.col("k").isin(ks))
         .join(truth, [*groups, "qid"])
         .withColumn("hit", ((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double"))
@@ -48,10 +48,7 @@ def knn_fold_accuracy(
     fold_acc = per_k.groupBy(*groups, "k").agg(F.avg("hit").alias("acc"))
     mean = fold_acc.groupBy(*by, "k").agg(F.avg("acc").alias("mean_accuracy"))
     if by:
-        mean = mean.join(fold_sizes.groupBy(*by).agg(F.min("_n").alias("_max_k")), by)
-    else:
-        mean = mean.withColumn("_max_k", fold_sizes.select(F.min("_n")).scalar())
-    mean = mean.where(F.col("k") <= F.col("_max_k"))
+        mean = mean.join(fold_sizes.groupBy(*by).agg(F.min("_n").alias("_max_k")), by).where(F.col("k") <= F.col("_max_k"))
     w = Window.partitionBy(*by).orderBy(F.round("mean_accuracy", 12).desc(), "k")
     return mean.select(*by, F.col("k").cast("int").alias("k"), "mean_accuracy").withColumn(
         "rank", F.row_number().over(w).cast("int")

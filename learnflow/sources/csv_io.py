@@ -9,6 +9,8 @@ position, then casts to the declared types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ _OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -28,13 +29,16 @@ _OPTIONS = {
 
 def write_csv_log(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header row."""
-    df.write.options(**_OPTIONS).csv(path)
+    df.write.options(**_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv_log(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """Read a header CSV folder by column name, with declared types."""
-    raw = spark.read.options(**_OPTIONS).option("inferSchema", "false").csv(path)
+    # Read as "", an empty string would pass for NULL, so it gets a mark that no text can hold by chance.
+    empty = uuid.uuid4().hex
+    raw = spark.read.options(**_OPTIONS, emptyValue=empty).option("inferSchema", "false").csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}; header is {raw.columns}")
-    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
+    value = lambda c: F.when(F.col(c) == empty, "").otherwise(F.col(c))
+    return raw.select(*[value(c).cast(t).alias(c) for c, t in columns.items()])
