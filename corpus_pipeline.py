@@ -56,8 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return docs.join(times, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
 
-def _ids(ids: list[int], decode: bpe.Decoder) -> tuple[int, list[int], int]:
-    return len(ids), ids, len(decode(np.array(ids, np.int64)))
+def _ids(ids: np.ndarray, decode: bpe.Decoder) -> tuple[int, np.ndarray, int]:
+    return len(ids), ids.astype(np.int64), len(decode(ids))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ import functools
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -61,8 +61,15 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Words(dict):
-    """Ids of each word seen, worked out on first sight; also splits texts into words."""
+    """Ids of each word seen, worked out on first sight; also splits texts into words.
+
+    Ids are held as little-endian unsigned 32-bit values, so those of a text are one join of bytes.
+    """
 
     def __init__(self, definition: str, encode=None):
         from tokenizers import Tokenizer
@@ -73,33 +80,34 @@ class Words(dict):
         self.library.no_padding()
         self.encode = encode or self._by_library
         self.letters = {b: c for c, b in byte_characters().items()}
-        self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+        self.special = {t["content"]: _packed([t["id"]]) for t in json.loads(definition)["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = tuple(self.encode(word))
+        ids = self[word] = _packed(self.encode(word))
         return ids
 
     def _by_library(self, word: str) -> list[int]:
         return [t.id for t in self.library.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         """The ids of a whole text; a special token's own string becomes its id."""
         if self.marks and any(s in text for s in self.special):
-            parts = self.marks.split(text)
-            return [i for p in parts for i in ((self.special[p],) if p in self.special else self._plain(p))]
-        return self._plain(text)
+            found = b"".join(self.special[p] if p in self.special else self._plain(p) for p in self.marks.split(text))
+        else:
+            found = self._plain(text)
+        return np.frombuffer(found, "<u4")
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str) -> bytes:
         if not BEYOND_LATIN.search(text):
             found = LATIN_SPLIT.findall(text)
         elif UNSETTLED.search(text):
             found = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         else:
             found = SPLIT.findall(text)
-        return list(chain.from_iterable(map(self.__getitem__, found)))
+        return b"".join(map(self.__getitem__, found))
 
 
 class Backtracking:
@@ -126,6 +134,7 @@ class Backtracking:
         of = {as_bytes(s): i for s, i in vocabulary.items() if all(c in letters for c in s)}
         self.id_of = [of[t] for t in self.tokens]
         self.shorter = [next((rank[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in rank), -1) for t in self.tokens]
+        self.sizes = [len(t) for t in self.tokens]
         self.automaton = ahocorasick.Automaton()
         for r, t in enumerate(self.tokens):
             self.automaton.add_word(t.decode("latin-1"), r)
@@ -152,25 +161,28 @@ class Backtracking:
 
     def __call__(self, word: str) -> list[int]:
         data = word.encode()
+        letters = data.decode("latin-1")
+        # Most words are done once the longest tokens are laid side by side: any tokens that all stay apart are the answer.
+        laid = [r for _, r in self.automaton.iter_long(letters)]
+        if sum(map(self.sizes.__getitem__, laid)) == len(data) and all(map(self.compatible, laid, laid[1:])):
+            return [self.id_of[r] for r in laid]
         longest = [0] * len(data)
-        for end, r in self.automaton.iter(data.decode("latin-1")):
-            start = end - len(self.tokens[r]) + 1
-            if len(self.tokens[r]) > len(self.tokens[longest[start]]) or not longest[start]:
-                longest[start] = r
+        for end, r in self.automaton.iter(letters):
+            longest[end + 1 - self.sizes[r]] = r  # of one start, longer tokens end later
         laid, at, dead, r = [], 0, set(), longest[0]
         while True:
-            while r >= 0 and (at + len(self.tokens[r]) in dead or laid and not self.compatible(laid[-1], r)):
+            while r >= 0 and (at + self.sizes[r] in dead or laid and not self.compatible(laid[-1], r)):
                 r = self.shorter[r]
             if r >= 0:
                 laid.append(r)
-                at += len(self.tokens[r])
+                at += self.sizes[r]
                 if at == len(data):
                     return [self.id_of[t] for t in laid]
                 r = longest[at]
             else:
                 dead.add(at)
                 r = laid.pop()
-                at -= len(self.tokens[r])
+                at -= self.sizes[r]
 
 
 class Decoder:
@@ -224,7 +236,7 @@ def encode(docs: DataFrame, definition: str, columns: str, row, text: str = "tex
 def token_ids(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, its ``ids`` and the text ``decoded`` from them."""
 
-    def row(ids: list[int], decode: Decoder):
-        return ids, decode(np.array(ids, np.int64))
+    def row(ids: np.ndarray, decode: Decoder):
+        return ids.astype(np.int64), decode(ids)
 
     return encode(docs, definition, "ids array<long>, decoded string", row)

@@ -59,9 +59,9 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_tokens.read_tokens(spark, path)
 
 
-def _digests(ids: list[int], decode: bpe.Decoder) -> tuple[int, str, str]:
-    text = decode(np.array(ids, np.int64))
-    return len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+def _digests(ids: np.ndarray, decode: bpe.Decoder) -> tuple[int, str, str]:
+    text = decode(ids)
+    return len(ids), hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ from learnflow.session import materialize, run_dir
 
 #: Ids per word and bits per id, by selector from 1 on.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
+LIMITS = np.array([1 << bits for _, bits in LAYOUTS], np.uint64)
 ESCAPE = 0
 OFFSET_WORDS = 1024
 #: A block ends after so many documents, or once it has this many ids; a file holds so many blocks.
@@ -46,19 +46,21 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     ids = ids.astype(np.uint64)
-    step, choice = np.ones(n, np.int64), np.full(n, ESCAPE, np.int64)
-    longest = int(ids.max())
+    # The narrowest layout that each id fits, and from it the narrowest that each run of ids fits, for longer and longer runs.
+    own = np.searchsorted(LIMITS, ids, side="right").astype(np.uint8)
+    run = own.copy()
+    step, choice = np.ones(n, np.uint8), np.full(n, ESCAPE, np.uint8)
+    length = 1
     for selector in range(len(LAYOUTS), 0, -1):
-        count, bits = LAYOUTS[selector - 1]
-        wide = np.zeros(n + count + 1, np.int32)
-        if longest >> bits:
-            np.cumsum(ids >> np.uint64(bits) != 0, out=wide[1 : n + 1])
-            wide[n + 1 :] = wide[n]
-        fits = wide[count : count + n] == wide[:n]
+        count, _ = LAYOUTS[selector - 1]
+        for k in range(length, min(count, n)):
+            np.maximum(run[:-k], own[k:], out=run[:-k])
+        length = count
+        fits = run < selector
         if not fits.any():
             break  # a layout with narrower ids and more of them fits nowhere either
         step[fits], choice[fits] = count, selector
-    firsts, at, steps = [], 0, step.tolist()
+    firsts, at, steps = [], 0, step.tobytes()
     while at < n:
         firsts.append(at)
         at += steps[at]
@@ -69,8 +71,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for selector in np.unique(chosen[chosen != ESCAPE]).tolist():
         count, bits = LAYOUTS[selector - 1]
         own = np.flatnonzero(chosen == selector)
+        start, words = firsts[own], out[own]
         for k in range(count):
-            out[own] |= padded[firsts[own] + k] << np.uint64(bits * k)
+            words |= padded[start + k] << np.uint64(bits * k)
+        out[own] = words
     if escaped := np.flatnonzero(chosen == ESCAPE).tolist():
         out = np.insert(out, np.array(escaped) + 1, ids[firsts[escaped]])
         firsts = np.insert(firsts, np.array(escaped) + 1, firsts[escaped])
@@ -100,10 +104,10 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
-def to_block(doc_ids: list[int], ids: list[list[int]]) -> bytes:
+def to_block(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
     """The block of some documents, without its end mark."""
     sizes = [len(i) for i in ids]
-    words, firsts = pack(np.fromiter(chain.from_iterable(ids), np.int64, sum(sizes)))
+    words, firsts = pack(np.concatenate(ids))
     head = np.array([len(ids), sum(sizes), len(words), *doc_ids, *sizes], "<i8")
     return START + head.tobytes() + firsts[::OFFSET_WORDS].astype("<i8").tobytes() + words.astype("<u8").tobytes()
 
@@ -135,12 +139,12 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int | None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, _ = task_tools(shared.value, backtracking=False)
-        last = [] if end_id is None else [end_id]
+        last = np.array([] if end_id is None else [end_id], "<u4")
         doc_ids, held, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 doc_ids.append(doc_id.as_py())
-                held.append(words.ids(text.as_py() or "") + last)
+                held.append(np.concatenate([words.ids(text.as_py() or ""), last]))
                 size += len(held[-1])
                 if len(held) == BLOCK_DOCUMENTS or size >= BLOCK_IDS:
                     yield pa.RecordBatch.from_arrays([pa.array([to_block(doc_ids, held)], pa.binary())], names=["record"])
