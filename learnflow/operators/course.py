@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
 from learnflow.functions import epoch_day, ratio_or
-from learnflow.operators.features import starts
+from learnflow.operators.features import anchor_table, starts, with_start
 from learnflow.operators.joins import small_side
 from learnflow.operators.stats import count_where
 
@@ -89,11 +89,10 @@ def dropout_steps(events: DataFrame, profile: DataFrame, course_steps: DataFrame
 
 def cohort_activity(events: DataFrame, weeks: int = 12) -> DataFrame:
     """Active learners per monthly start cohort and week since start (weeks 0 to ``weeks``)."""
-    a = starts(events).withColumn("cohort_month", F.trunc(epoch_day("start"), "month"))
+    a = anchor_table(events).withColumn("cohort_month", F.trunc(epoch_day("start"), "month"))
     sizes = a.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
     active = (
-        events.select("user_id", "timestamp")
-        .join(a, "user_id")
+        with_start(events.select("user_id", "timestamp"), a)
         .withColumn("week", F.floor((F.col("timestamp") - F.col("start")) / 604800).cast("int"))
         .where(F.col("week").between(0, weeks))
         .select("cohort_month", "week", "user_id")
@@ -164,8 +163,7 @@ def completion_time(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 def pre_start_submissions(events: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per learner: answers sent before the first logged event and the earliest offset."""
     return (
-        submissions.select("user_id", "timestamp")
-        .join(starts(events), "user_id")
+        with_start(submissions.select("user_id", "timestamp"), anchor_table(events, submissions))
         .where(F.col("timestamp") < F.col("start"))
         .groupBy("user_id")
         .agg(F.count("*").alias("answers"), F.min(F.col("timestamp") - F.col("start")).alias("earliest_offset"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
 from learnflow.functions import epoch_day, ratio_or, user_time_key
+from learnflow.operators.joins import attach
+from learnflow.session import materialize, run_dir
 
 FEATURES = ["days", "steps_tried", "correct", "wrong", "correct_ratio", "viewed"]
 
@@ -24,24 +26,38 @@ def starts(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(F.min("timestamp").alias("start"))
 
 
-def early_events(events: DataFrame, cfg: Config = DEFAULT, anchors: DataFrame | None = None) -> DataFrame:
-    """Events at most ``window_seconds`` after the learner's start, with ``window_end``.
+def anchor_table(events: DataFrame, submissions: DataFrame | None = None) -> DataFrame:
+    """Per learner with events: ``start`` and ``log_rows``, the learner's rows in the given logs, as a written table."""
+    rows = events.select("user_id", F.col("timestamp").alias("start"))
+    if submissions is not None:
+        rows = rows.unionByName(submissions.select("user_id", F.lit(None).cast("long").alias("start")))
+    found = rows.groupBy("user_id").agg(F.min("start").alias("start"), F.count("*").alias("log_rows"))
+    return materialize(found.where(F.col("start").isNotNull()), run_dir(events.sparkSession, "anchors"))
+
+
+def with_start(log: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The rows of learners in ``anchors`` with their ``start``; a busy learner's rows are not sent to one task."""
+    return attach(log, anchors, ["user_id"], "log_rows", "inner")
+
 
-    An equi-join on the learner with the window bound as a residual
-    predicate; the per-learner anchor table is small next to the log.
-    """
-    a = anchors if anchors is not None else starts(events)
-    a = a.select("user_id", (F.col("start") + F.lit(cfg.window_seconds)).alias("window_end"))
-    return events.join(a, "user_id").where(F.col("timestamp") <= F.col("window_end"))
+def early_events(events: DataFrame, cfg: Config = DEFAULT, anchors: DataFrame | None = None) -> DataFrame:
+    """Events at most ``window_seconds`` after the learner's start, with ``window_end``."""
+    a = anchors if anchors is not None else anchor_table(events)
+    return (
+        with_start(events, a)
+        .withColumn("window_end", F.col("start") + F.lit(cfg.window_seconds))
+        .where(F.col("timestamp") <= F.col("window_end"))
+        .drop("start")
+    )
 
 
 def early_submissions(
     events: DataFrame, submissions: DataFrame, cfg: Config = DEFAULT, anchors: DataFrame | None = None
 ) -> DataFrame:
     """Answers of learners with events, sent no later than the window end; ``offset_seconds`` from start."""
-    a = anchors if anchors is not None else starts(events)
+    a = anchors if anchors is not None else anchor_table(events, submissions)
     return (
-        submissions.join(a, "user_id")
+        with_start(submissions, a)
         .withColumn("offset_seconds", F.col("timestamp") - F.col("start"))
         .where(F.col("offset_seconds") <= cfg.window_seconds)
         .drop("start")
@@ -50,8 +66,8 @@ def early_submissions(
 
 def user_time_keys(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """The text keys of learner and time, and of learner and window end, on each event."""
-    a = starts(events).select("user_id", (F.col("start") + F.lit(cfg.window_seconds)).alias("window_end"))
-    return events.join(a, "user_id").select(
+    ends = with_start(events, anchor_table(events)).withColumn("window_end", F.col("start") + F.lit(cfg.window_seconds))
+    return ends.select(
         "user_id",
         "timestamp",
         user_time_key("user_id", "timestamp").alias("user_time"),
@@ -62,7 +78,7 @@ def user_time_keys(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 def early_features(events: DataFrame, submissions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Six features per learner with a valid event; zeros where there is no early answer."""
-    a = starts(events)
+    a = anchor_table(events, submissions)
     viewed_events = events.where((F.col("action") == "viewed") & F.col("step_id").isNotNull())
     viewed = early_events(viewed_events, cfg, anchors=a).groupBy("user_id").agg(F.count("*").alias("viewed"))
     subs = early_submissions(events, submissions, cfg, anchors=a)
@@ -91,7 +107,7 @@ def early_features(events: DataFrame, submissions: DataFrame, cfg: Config = DEFA
 
 def window_day_check(events: DataFrame, submissions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Most distinct UTC days one learner has among early events and among early answers."""
-    a = starts(events)
+    a = anchor_table(events, submissions)
 
     def most_days(rows: DataFrame, name: str) -> DataFrame:
         per_user = (

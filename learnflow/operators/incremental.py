@@ -24,6 +24,7 @@ from learnflow.config import DEFAULT, Config
 from learnflow.functions import epoch_day
 from learnflow.operators import features as feat
 from learnflow.operators.profile import PROFILE_COLUMNS, profile_from_stats
+from learnflow.session import materialize, run_dir
 from learnflow.sources import valid_rows
 from learnflow.sources.versioned import VersionedStore
 
@@ -152,7 +153,8 @@ def update_features(
     spark = store.spark
     ev, sub = valid_rows(events), valid_rows(submissions)
     now = F.lit(cfg.now) if cfg.now is not None else ev.select(F.max("timestamp")).scalar()
-    closed = feat.starts(ev).where(F.col("start") + cfg.window_seconds < now).select("user_id")
+    anchors = feat.anchor_table(ev, sub)
+    closed = anchors.where(F.col("start") + cfg.window_seconds < now).select("user_id")
     previous = store.read("features")
     if previous is None:
         previous = spark.createDataFrame([], FEATURE_SCHEMA)
@@ -164,7 +166,8 @@ def update_features(
         redo = closed.join(touched, "user_id", "left_semi").unionByName(newly_closed).distinct()
     else:
         redo = closed
-    fresh = feat.early_features(ev.join(redo, "user_id", "left_semi"), sub.join(redo, "user_id", "left_semi"), cfg)
+    chosen = materialize(anchors.join(redo, "user_id", "left_semi"), run_dir(spark, "closed-windows"))
+    fresh = feat.early_features(*[feat.with_start(log, chosen).drop("start") for log in (ev, sub)], cfg)
     table = previous.join(redo, "user_id", "left_anti").unionByName(fresh)
     store.commit({"features": table}, run)
     return True

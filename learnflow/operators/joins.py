@@ -46,7 +46,9 @@ def attach(
     busy = F.col(weight) * BUSY_SHARE > F.lit(total)
     new = [c for c in values.columns if c not in on and c != weight]
     hot = values.where(busy).select(*on, F.struct(*new).alias(f"_hot_{tag}"), F.lit(True).alias(f"_is_hot_{tag}"))
-    cold = values.where(~busy).select(*on, F.struct(*new).alias(f"_cold_{tag}"), F.lit(0).alias(f"_deal_{tag}"))
+    # Always 0, but worked out from a column: the optimizer would take a literal out of the join keys, and the rows of busy keys back together.
+    deal = F.when(F.col(weight) < 0, 1).otherwise(0).alias(f"_deal_{tag}")
+    cold = values.where(~busy).select(*on, F.struct(*new).alias(f"_cold_{tag}"), deal)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c not in on]), F.lit(_SPREAD)) + 1
     unmatched = F.col(f"_is_hot_{tag}").isNull() & F.lit(True)
     for c in on:
