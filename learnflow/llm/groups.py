@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnflow.operators.joins import small_side
+from learnflow.operators.joins import attach
 from learnflow.session import materialize, run_dir
 
 
@@ -98,10 +98,11 @@ class Links:
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links (``a``, ``b``): ``node`` and ``component``, its smallest node.
 
-    Each pass points every node at its smallest neighbour and redraws the
-    links between the nodes pointed at, until none is left; the number of
-    passes grows with the logarithm of the longest chain. Every pass is a
-    written table, so a lost executor repeats one pass only.
+    Each pass points every node at its smallest neighbour, follows those
+    pointers to their ends, and redraws the links between the ends until none
+    is left. At most half of the nodes are ends, and following a chain doubles
+    the distance each time, so long chains take few jobs. Every step is a
+    written table, so a lost executor repeats one step only.
     """
     spark = links.sparkSession
     folder = run_dir(spark, "components")
@@ -110,16 +111,33 @@ def components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         step += 1
         both = links.union(links.select("b", "a"))
-        up = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up")), f"{folder}/up-{step}")
-        near = small_side(up)
-        moved = links.join(near.withColumnsRenamed({"node": "a", "up": "x"}), "a").join(near.withColumnsRenamed({"node": "b", "up": "y"}), "b")
+        up = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up"), F.count("*").alias("links"))
+        up = _followed(materialize(up, f"{folder}/up-{step}"), f"{folder}/up-{step}")
+        moved = attach(links, up.select(F.col("node").alias("a"), F.col("up").alias("x"), "links"), ["a"], "links")
+        moved = attach(moved, up.select(F.col("node").alias("b"), F.col("up").alias("y"), "links"), ["b"], "links")
         links = materialize(
             moved.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), f"{folder}/links-{step}"
         )
         if label is None:
-            label = up.withColumnRenamed("up", "component")
+            label = up.select("node", F.col("up").alias("component"))
         else:
-            further = near.withColumnsRenamed({"node": "component", "up": "next"})
-            label = label.join(further, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
-            label = materialize(label, f"{folder}/label-{step}")
+            label = _moved(label, "component", up.select("node", "up"), f"{folder}/label-{step}") or label
     return label if label is not None else spark.createDataFrame([], "node long, component long")
+
+
+def _followed(up: DataFrame, path: str) -> DataFrame:
+    """``up`` with each node pointing at the end of its chain of pointers."""
+    step = 0
+    while (further := _moved(up, "up", up.select("node", "up"), f"{path}-followed-{step}")) is not None:
+        up, step = further, step + 1
+    return up
+
+
+def _moved(rows: DataFrame, column: str, up: DataFrame, path: str) -> DataFrame | None:
+    """``rows`` with the nodes in ``column`` replaced by what they point at; None if all of them point at themselves."""
+    ahead = up.where("node <> up").select(F.col("node").alias(column), F.col("up").alias("_next"))
+    ahead = materialize(rows.groupBy(column).agg(F.count("*").alias("_rows")).join(ahead, column), f"{path}-ahead")
+    if ahead.isEmpty():
+        return None
+    found = attach(rows, ahead, [column], "_rows").withColumn(column, F.coalesce("_next", column))
+    return materialize(found.select(rows.columns), path)
