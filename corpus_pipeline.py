@@ -19,6 +19,9 @@ from learnflow.llm.toxicity import toxicity
 from learnflow.operators.joins import small_side
 from learnflow.session import materialize, run_dir
 
+#: Texts whose shingle sets are at least this similar are near copies.
+NEAR = 0.8
+
 
 def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` without the documents of which no row is kept; of rows that repeat a kept doc_id, one stays."""
@@ -46,7 +49,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only_kept(docs, near_duplicates(docs))
+    return _only_kept(docs, near_duplicates(docs, NEAR))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,22 +2,23 @@
 
 Each document becomes the set of its distinct five-word shingles. Equal sets
 fold into one node first, so copies never meet each other. A node keeps 128
-minima; runs of five full minima are its band keys, and the lowest two bits
+minima; runs of a few full minima are its band keys, and the lowest two bits
 of each minimum are packed into four words. Nodes that share a band key are
 compared by counting equal bit pairs: with two bits a quarter of unrelated
 minima agree by chance, so the similarity is ``(m - 1/4) / (3/4)`` for a
 matching share ``m``. Chains of nodes whose estimate is not clearly too low
 form loose clusters, and inside those the whole sets decide.
 
-A pair at the threshold of 0.85 misses every band with a chance below one in
-a million. A busy band key or a large cluster is split into blocks that meet
-in pairs (``groups.block_pairs``), and each task returns one link per node at
-most, never all pairs of a group.
+The runs are as long as they can be while a pair at the threshold misses every
+band with a chance below one in a million: five minima at 0.85, four at 0.8. A
+busy band key or a large cluster is split into blocks that meet in pairs
+(``groups.block_pairs``), and each task returns one link per node at most,
+never all pairs of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,11 @@ from learnflow.operators.joins import attach, small_side
 from learnflow.session import materialize, run_dir
 
 MINIMA = 128
+#: Minima per band key at most, and how likely a pair at the threshold may share no band key.
 BAND_ROWS = 5
-BANDS = MINIMA // BAND_ROWS
-#: How far below the threshold an estimate may fall: over five standard deviations of 128 minima.
-ESTIMATE_SLACK = 0.21
+MISSED = 1e-6
+#: How many standard deviations an estimate may fall below the threshold.
+ESTIMATE_DEVIATIONS = 5.65
 #: Nodes per block when signatures are compared, and nodes and set bytes per block when sets are.
 SIGNATURE_BLOCK = 2_000
 SET_BLOCK = 1_000
@@ -42,12 +44,23 @@ SET_BLOCK_BYTES = 16 << 20
 _rng = np.random.default_rng(128)
 _FACTORS = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
-_BAND_MIX = _rng.integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_MIX = _rng.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PAIR_BITS = np.uint64(2) * np.arange(32, dtype=np.uint64)
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bits binary, bands array<long>"
 
 
+def band_rows(threshold: float) -> int:
+    """How many minima make up a band key."""
+    return max((r for r in range(1, BAND_ROWS + 1) if (1 - threshold**r) ** (MINIMA // r) < MISSED), default=1)
+
+
+def least_estimate(threshold: float) -> float:
+    """The smallest estimate with which a pair can still be at the threshold."""
+    same = 0.25 + 0.75 * threshold
+    return threshold - ESTIMATE_DEVIATIONS * (same * (1 - same) / MINIMA) ** 0.5 / 0.75
+
+
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of a set under each of the 128 hash functions."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -59,27 +72,33 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) batches to set size, a 128-bit name of the set, packed low bits and band keys."""
-    for batch in batches:
-        for piece, data, offsets in texts.pieces(batch):
-            sizes, names, low = [], [], np.zeros((piece.num_rows, MINIMA), np.uint32)
-            for i, s in enumerate(texts.shingle_sets(data, offsets)):
-                sizes.append(len(s))
-                names.append((int(s.sum()), int(texts.mixed(s + np.uint64(1)).sum())))
-                low[i] = minima(s)
-            bits = ((low & np.uint32(3)).astype(np.uint64).reshape(-1, MINIMA // 32, 32) << _PAIR_BITS).sum(axis=2)
-            runs = low[:, : BANDS * BAND_ROWS].astype(np.uint64).reshape(-1, BANDS, BAND_ROWS) + np.uint64(1)
-            bands = texts.mixed((runs * _BAND_MIX).sum(axis=2)).view(np.int64)
-            names_a, names_b = np.array(names, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column(piece.schema.get_field_index("doc_id")), pa.array(sizes, pa.int64()), pa.array(names_a), pa.array(names_b),
-                    pa.array([r.tobytes() for r in bits], pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(piece.num_rows + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel())),
-                ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bits", "bands"],
-            )
+def sketches(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From (doc_id, text) batches to set size, a 128-bit name of the set, packed low bits and keys of bands of ``rows`` minima."""
+    bands = MINIMA // rows
+    mix = _BAND_MIX[: bands * rows].reshape(bands, rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, data, offsets in texts.pieces(batch):
+                sizes, names, low = [], [], np.zeros((piece.num_rows, MINIMA), np.uint32)
+                for i, s in enumerate(texts.shingle_sets(data, offsets)):
+                    sizes.append(len(s))
+                    names.append((int(s.sum()), int(texts.mixed(s + np.uint64(1)).sum())))
+                    low[i] = minima(s)
+                bits = ((low & np.uint32(3)).astype(np.uint64).reshape(-1, MINIMA // 32, 32) << _PAIR_BITS).sum(axis=2)
+                runs = low[:, : bands * rows].astype(np.uint64).reshape(-1, bands, rows) + np.uint64(1)
+                keys = texts.mixed((runs * mix).sum(axis=2)).view(np.int64)
+                names_a, names_b = np.array(names, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        piece.column(piece.schema.get_field_index("doc_id")), pa.array(sizes, pa.int64()), pa.array(names_a), pa.array(names_b),
+                        pa.array([r.tobytes() for r in bits], pa.binary()),
+                        pa.ListArray.from_arrays(np.arange(piece.num_rows + 1, dtype=np.int32) * bands, pa.array(keys.ravel())),
+                    ],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bits", "bands"],
+                )
+
+    return run
 
 
 def estimates(bits: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -107,14 +126,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, text: str = "text"
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    docs_sets = materialize(narrow.mapInArrow(sketches, SKETCH), f"{folder}/sketches")
+    docs_sets = materialize(narrow.mapInArrow(sketches(band_rows(threshold)), SKETCH), f"{folder}/sketches")
     nodes = materialize(
         docs_sets.where("n_shingles > 0")
         .groupBy("set_a", "set_b", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bits").alias("bits"), F.first("bands").alias("bands")),
         f"{folder}/nodes",
     )
-    loose = components(_estimated_links(nodes, threshold - ESTIMATE_SLACK, folder))
+    loose = components(_estimated_links(nodes, least_estimate(threshold), folder))
     linked = components(_confirmed_links(narrow, nodes, loose, threshold, folder))
     # Only sets with copies or links have a component other than their own document.
     members = (
@@ -197,7 +216,7 @@ def _confirmed_links(narrow: DataFrame, nodes: DataFrame, loose: DataFrame, thre
         for i in range(len(ids) - 1):
             near = estimates(bits[i + 1 :], bits[i])
             fits = np.minimum(size[i + 1 :], size[i]) >= threshold * np.maximum(size[i + 1 :], size[i]) - 1e-9
-            js = np.flatnonzero(fits & (near >= threshold - ESTIMATE_SLACK))
+            js = np.flatnonzero(fits & (near >= least_estimate(threshold)))
             # Likely links first: most others then join rows that are connected already, and need no look at their sets.
             likely = js[near[js] >= threshold]
             for j in (likely + i + 1).tolist():
