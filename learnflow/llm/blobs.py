@@ -24,5 +24,5 @@ def write(records: DataFrame, path: str, mark: str, per_file: int) -> None:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """``part`` (the file's place in writing order) and ``content`` of each file below ``path``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    number = [F.regexp_extract("path", p, 1).cast("long") for p in (r"part-(\d+)", r"-c(\d+)[^/]*$")]
+    number = [F.regexp_extract("path", p, 1).cast("long") for p in (r"part-(\d+)", r"-c(\d+)\.[^/]*$")]
     return files.select((number[0] * 1_000_000 + number[1]).alias("part"), "content")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from learnflow.llm import bpe, curve_neighbours, packed_tokens, web_archive
+from learnflow.llm import blobs, bpe, curve_neighbours, packed_tokens, web_archive
 from learnflow.session import run_dir
 
 TEXTS = ["", "I'll've  don't\n\n x ", "a" * 3000, "<|endoftext|> a<|endoftext|>", "日本語 Ԙ ֋ 🙂👩‍👧 \x85 \x1c", "The Éléphant 12³ ½ — naïve", "hello hello worldly worlds"]
@@ -41,6 +41,14 @@ def test_token_files(spark, monkeypatch):
         start += len(ids)
 
 
+def test_files_are_numbered_by_their_counter(spark, tmp_path):
+    # The random middle of the made-up names has a part that looks like a counter.
+    for k in range(3):
+        (tmp_path / f"part-00002-5d6f0a1e-c12f-4c3a-9b1c-c7aa00000000-c{k:03}.txt").write_bytes(b"%d" % k)
+    got = {bytes(r["content"]): r["part"] for r in blobs.read(spark, str(tmp_path)).collect()}
+    assert got == {b"0": 2_000_000, b"1": 2_000_001, b"2": 2_000_002}
+
+
 def test_damaged_token_file():
     block = packed_tokens.to_block([7, 8], [[1, 2, 3], []]) + packed_tokens.END
     assert [(i, v.tolist()) for i, v in packed_tokens.blocks(block)] == [(7, [1, 2, 3]), (8, [])]
