@@ -36,11 +36,11 @@ LEAST_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that names the record that has it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Date": date}
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Date": date}
     if url is not None:
         head["WARC-Target-URI"] = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
     if refers_to is not None:
@@ -89,7 +89,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
     Of pages with the same payload of 100 bytes or more, the smallest page_id
     is a response and the others revisit it; rows that repeat that page_id
-    are responses too. NULL html is an empty payload; a NULL url is left out.
+    are responses too. NULL html is an empty payload; a NULL url is left out,
+    and the record id of a NULL page_id has no number.
     ``date`` is the time of capture that each record states.
     """
     spark = pages.sparkSession
@@ -131,7 +132,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def number(urn: str | None) -> int | None:
-        return None if urn is None else int(urn.strip("<>").rpartition(":")[2])
+        digits = (urn or "").strip("<>").rpartition(":")[2]
+        return int(digits) if digits else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

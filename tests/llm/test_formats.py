@@ -59,11 +59,11 @@ def test_damaged_token_file():
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", 3)
     long = "<p>é</p>" * 30
-    rows = [(5, "http://a/ b\n", long), (3, None, long), (9, "u", None), (1, "u", "short"), (2, "u", "short"), (7, "u", long + "x"), (8, "u", long)]
+    rows = [(5, "http://a/ b\n", long), (3, None, long), (9, "u", None), (1, "u", "short"), (2, "u", "short"), (7, "u", long + "x"), (8, "u", long), (None, "v", long)]
     path = run_dir(spark, "archive")
     web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     got = {r["page_id"]: r for r in web_archive.read_archive(spark, path).collect()}
-    assert {p: r["refers_to"] for p, r in got.items()} == {5: 3, 3: None, 9: None, 1: None, 2: None, 7: None, 8: 3}
+    assert {p: r["refers_to"] for p, r in got.items()} == {5: 3, 3: None, 9: None, 1: None, 2: None, 7: None, 8: 3, None: 3}
     assert {p: r["payload_bytes"] for p, r in got.items()} == {p: len((h or "").encode()) for p, _, h in rows}
     assert got[5]["url"] == "http://a/%20b%0A" and got[3]["url"] is None
 
