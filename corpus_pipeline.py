@@ -8,7 +8,7 @@ written before the next one starts.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.llm import bpe
@@ -16,47 +16,60 @@ from learnflow.llm.exact_duplicates import exact_duplicates
 from learnflow.llm.near_duplicates import near_duplicates
 from learnflow.llm.source_mix import source_mix
 from learnflow.llm.toxicity import toxicity
-from learnflow.operators.joins import small_side
+from learnflow.operators.joins import attach, small_side
 from learnflow.session import materialize, run_dir
 
 #: Texts whose shingle sets are at least this similar are near copies.
 NEAR = 0.8
+#: Numbers the rows: a doc_id may be NULL or stand in several rows, so the stages decide and join by this.
+ROW = "_row"
 
 
-def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which no row is kept; of rows that repeat a kept doc_id, one stays."""
-    spark = docs.sparkSession
-    by_id = materialize(decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), run_dir(spark, "kept"))
-    left = docs.join(small_side(by_id.where("not kept").select("doc_id")), "doc_id", "left_anti")
-    repeated = by_id.where("kept and rows > 1").select("doc_id")
-    if not repeated.isEmpty():
-        ids = small_side(repeated)
-        left = left.join(ids, "doc_id", "left_anti").unionByName(left.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return left.select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written so that it stays the same."""
+    if ROW in docs.columns:
+        return docs
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), run_dir(docs.sparkSession, "numbered"))
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """``docs`` with only the ``best`` row of each ``_group``; rows that ``groups`` doesn't name stay."""
+    folder = run_dir(docs.sparkSession, "kept")
+    members = materialize(groups.join(docs.select(ROW, "doc_id"), ROW), f"{folder}/members")
+    kept = materialize(members.groupBy("_group").agg(best.alias("_best"), F.count("*").alias("n")).where("n > 1"), f"{folder}/best")
+    rest = materialize(attach(members, kept, ["_group"], "n", "inner").where(F.col("_best") != F.col(ROW)).select(ROW), f"{folder}/rest")
+    return docs.join(small_side(rest), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject."""
-    found = toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = materialize(found.where("is_toxic").select("doc_id").distinct(), run_dir(spark, "toxic"))
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
+    docs = _numbered(docs)
+    found = toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), ROW)
+    rejected = materialize(found.where("is_toxic").select(F.col("doc_id").alias(ROW)), run_dir(spark, "toxic"))
+    return docs.join(small_side(rejected), ROW, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _only_kept(docs, exact_duplicates(docs))
+    """One document of each text, the one with the largest doc_id."""
+    docs = _numbered(docs)
+    groups = exact_duplicates(docs, doc_id=ROW).where("group_size > 1").select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("_group"))
+    return _one_of_each(docs, groups, F.max_by(ROW, F.struct("doc_id", ROW)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only_kept(docs, near_duplicates(docs, NEAR))
+    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    docs = _numbered(docs)
+    groups = near_duplicates(docs, NEAR, doc_id=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("_group"))
+    return _one_of_each(docs, groups, F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix by source weights takes it."""
-    times = source_mix(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    docs = _numbered(docs)
+    times = source_mix(docs, also=(ROW,)).where("taken > 0").select(ROW, (F.col("taken") / F.col("size")).cast("int").alias("_times"))
     times = small_side(materialize(times, run_dir(spark, "mix")))
-    return docs.join(times, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    repeated = docs.join(times, ROW).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return repeated.select([c for c in docs.columns if c != ROW])
 
 
 def _ids(ids: np.ndarray, decode: bpe.Decoder) -> tuple[int, np.ndarray, int]:

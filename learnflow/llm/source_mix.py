@@ -100,13 +100,14 @@ def fit(lengths: pd.DataFrame) -> pd.DataFrame:
     return lengths.assign(passes=passes, extra=extra)[["source_key", "size", "passes", "extra"]]
 
 
-def source_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, seed: int = 42) -> DataFrame:
+def source_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, seed: int = 42, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words, repeats counted).
 
     ``source`` may be NULL, which is a source of its own, the last. Texts
     without words have size 0 and are never taken. The choice depends on
     ``seed`` and the doc_id only, so reruns agree; repeated rows of a doc_id
-    are ordered arbitrarily among themselves. A document is taken ``repeats``
+    are ordered by the columns ``also``, which are returned too, or else
+    arbitrarily among themselves. A document is taken ``repeats``
     times at most. Extra columns are ignored; an empty table gives an empty
     result.
     """
@@ -115,7 +116,7 @@ def source_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: i
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS)).cast("int")
     sized = materialize(
-        docs.select("doc_id", key.alias("source_key"), word_count(F.col("text")).alias("size"), part.alias("part")), f"{folder}/sizes"
+        docs.select("doc_id", *also, key.alias("source_key"), word_count(F.col("text")).alias("size"), part.alias("part")), f"{folder}/sizes"
     )
     counts = materialize(sized.groupBy("source_key", "size", "part").agg(F.count("*").alias("n")), f"{folder}/counts")
     name = F.when(F.col("source_key") != "-", F.expr("substring(source_key, 2)"))
@@ -138,9 +139,9 @@ def source_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: i
     some = (F.col("quota") > 0) & (F.col("quota") < F.col("n"))
     planned = attach(sized, quota.select("source_key", "size", "part", "passes", "quota", some.alias("some"), "n"), ["source_key", "size", "part"], "n")
     planned = materialize(planned, f"{folder}/planned")
-    seeded = Window.partitionBy("source_key", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    seeded = Window.partitionBy("source_key", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", *also)
     ordered = planned.where("some").withColumn("more", (F.row_number().over(seeded) <= F.col("quota")).cast("long"))
     whole = planned.where("not some").withColumn("more", (F.col("quota") > 0).cast("long"))
     chosen = whole.unionByName(ordered)
     out = attach(chosen, goal, ["source_key"], "rows")
-    return out.select("doc_id", "size", "source_size", "target", ((F.col("passes") + F.col("more")) * F.col("size")).alias("taken"))
+    return out.select("doc_id", *also, "size", "source_size", "target", ((F.col("passes") + F.col("more")) * F.col("size")).alias("taken"))

@@ -185,13 +185,14 @@ def _once(rows: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], found[new]
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, row: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the probability of each category, and ``is_toxic``.
 
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) says what is known; several
     labels of a document count as toxic if one of them is. Without labels of both
     kinds nothing is toxic. NULL and empty texts are not toxic. Extra columns
-    are ignored; repeated rows each get a row.
+    are ignored; repeated rows each get a row. ``row`` names the column that
+    is returned as ``doc_id``; labels always belong to the doc_id itself.
     """
     chain = fit(docs, labels)
     names = [*CATEGORIES, "toxic"]
@@ -204,4 +205,4 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([piece.column(0), *[pa.array(c.astype(np.float64)) for c in p.T], pa.array(toxic)], names=["doc_id", *[f"p_{n}" for n in names], "is_toxic"])
 
     schema = f"doc_id long, {', '.join(f'p_{n} double' for n in names)}, is_toxic boolean"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+    return docs.select(F.col(row).cast("long").alias("doc_id"), "text").mapInArrow(run, schema)

@@ -21,3 +21,16 @@ def test_pairs_at_the_threshold_share_a_band():
     for threshold in (0.7, 0.8, 0.85, 0.9):
         rows = near.band_rows(threshold)
         assert (1 - threshold**rows) ** (near.MINIMA // rows) < 1e-6
+
+
+def test_rows_without_an_id_of_their_own_are_judged_alone(spark, tmp_path):
+    # Made-up texts: those that hold "idiot" or "scum" are labelled toxic.
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    rows = [(i, text(i) + (" you idiot scum" if i % 4 == 0 else ""), "s") for i in range(200)]
+    odd = [(None, "null id one two three", "s"), (None, "bad idiot scum", "s"), (500, "shared id first text", "s"), (500, "shared id other words", "s"), (500, "vile idiot scum", "s")]
+    spark.range(200).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows + odd + [(None, text(1), "s"), (500, text(2), "s")], SCHEMA)
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+    want = [(i, text(i)) for i in range(200) if i % 4 and i != 2] + [(500, text(2)), *[odd[k][:2] for k in (0, 2, 3)]]
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted((t, i) for i, t in want)
