@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from learnflow.llm import bpe, curve_neighbours as curves, packed_tokens, web_archive as archive
 from learnflow.llm import exact_duplicates as exact
+from learnflow.llm import fill_in_middle as middle
+from learnflow.llm import line_duplicates as lines
 from learnflow.llm import near_duplicates as near
 from learnflow.llm import personal_data as personal
 from learnflow.llm import secret_ownership as secrets
@@ -83,3 +85,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for each document's text."""
     return exact.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because many documents share them, and a digest of what is left."""
+    found = lines.line_duplicates(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-middle training and restore it; digests of both texts."""
+    found = middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    again = middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
