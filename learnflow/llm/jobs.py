@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from learnflow.llm import bpe, curve_neighbours as curves, packed_tokens, web_archive as archive
 from learnflow.llm import exact_duplicates as exact
 from learnflow.llm import fill_in_middle as middle
+from learnflow.llm import lexical_search as lexical
 from learnflow.llm import line_duplicates as lines
 from learnflow.llm import near_duplicates as near
 from learnflow.llm import personal_data as personal
@@ -99,3 +100,8 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     again = middle.restored(F.col("output"), F.col("form"))
     digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256")]
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.lexical_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
