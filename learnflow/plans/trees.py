@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
-from learnflow.operators import boosted_tuning, boosting, metrics, models, registry, sampling, tree_tuning, tuning
+from learnflow.operators import boosted_tuning, boosting, importance, metrics, models, registry, sampling, tree_tuning, tuning
 from learnflow.operators import profile as prof
 from learnflow.operators import features as feat
 from learnflow.operators.features import FEATURES
@@ -56,35 +57,50 @@ def _grid(kind: str, train: DataFrame, cfg: Config) -> DataFrame:
     return registry.cached("forest_grid", train, settings, lambda: tree_tuning.grid_search(folds, kind, grid, "accuracy", cfg.folds, cfg.seed))
 
 
-def _tuned_boosted(best: dict, train: DataFrame, cfg: Config) -> boosting.BoostedTrees:
-    return boosted_tuning.fit(train, cfg, best["num_rounds"], best["max_depth"], best["learning_rate"])
+def _tuned(kind: str, train: DataFrame, cfg: Config, rows: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
+    """The best candidate of the search on ``train``, fitted on ``rows`` (by default ``train`` again), as a function that scores rows."""
+    best, rows = tree_tuning.best_setting(_grid(kind, train, cfg)), train if rows is None else rows
+    if kind == "boosted":
+        trees = boosted_tuning.fit(rows, cfg, best["num_rounds"], best["max_depth"], best["learning_rate"])
+        return lambda given: boosted_tuning.score(trees, given)
+    est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
+    model = est.fit(models.prepared(models.assemble(rows), ["user_id"]))
+    return lambda given: models.score(model, given)
 
 
-def _tuned_scores(kind: str, sides: tuple[DataFrame, DataFrame], cfg: Config) -> tuple[DataFrame, DataFrame]:
-    """(grid result, test-side scores of the refitted rank 1 candidate), both written as tables."""
-    train, test = sides
-    grid = _grid(kind, train, cfg)
-    best = tree_tuning.best_setting(grid)
-    if kind == "boosted":
-        scored = boosted_tuning.score(_tuned_boosted(best, train, cfg), test)
-    else:
-        est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
-        scored = models.score(est.fit(models.prepared(models.assemble(train), ["user_id"])), test)
-    return grid, materialize(scored, f"{run_dir(train.sparkSession, f'{kind}_tuned')}/scores")
+def _tuned_knn(train: DataFrame, cfg: Config) -> Callable[[DataFrame], DataFrame]:
+    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds), cfg.folds)
+    best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
+
+    def score(given: DataFrame) -> DataFrame:
+        scores = tuning.knn_predict(given, train, best_k).withColumnRenamed("qid", "user_id")
+        return metrics.predict_from_score(given.select("user_id", "label").join(scores, "user_id"))
+
+    return score
+
+
+def _tuned_models(train: DataFrame, cfg: Config) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The three tuned models by name; each turns rows into ``user_id``, ``label``, ``score`` and ``prediction``."""
+    return {"random_forest": _tuned("forest", train, cfg), "knn": _tuned_knn(train, cfg), "boosted_trees": _tuned("boosted", train, cfg)}
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("forest", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[0].select("max_depth", "min_leaf", "num_trees", "mean_accuracy", "rank")
+    """The search over the forest's settings; the best candidate's test-side scores are written beside it."""
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    materialize(_tuned("forest", train, cfg)(test), run_dir(spark, "forest_tuned"))
+    return _grid("forest", train, cfg).select("max_depth", "min_leaf", "num_trees", "mean_accuracy", "rank")
 
 
 def forest_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("forest", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[1]
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    return materialize(_tuned("forest", train, cfg)(test), run_dir(spark, "forest_tuned"))
 
 
 def boosted_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    return _tuned_scores("boosted", _sides(_labelled(spark, data_dir, cfg), cfg), cfg)[0].select(
-        "learning_rate", "max_depth", "num_rounds", "mean_auc", "rank"
-    )
+    """The search over the boosted trees' settings; the best candidate's test-side scores are written beside it."""
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    materialize(_tuned("boosted", train, cfg)(test), run_dir(spark, "boosted_tuned"))
+    return _grid("boosted", train, cfg).select("learning_rate", "max_depth", "num_rounds", "mean_auc", "rank")
 
 
 def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -93,29 +109,19 @@ def boosted_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) ->
     return materialize(boosted_tuning.score(boosted_tuning.fit(train, cfg), test), run_dir(spark, "boosted_scores"))
 
 
-def _knn_tuned_scores(sides: tuple[DataFrame, DataFrame], cfg: Config) -> DataFrame:
-    train, test = sides
-    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds), cfg.folds)
-    best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
-    scores = tuning.knn_predict(test, train, best_k).withColumnRenamed("qid", "user_id")
-    return metrics.predict_from_score(test.select("user_id", "label").join(scores, "user_id"))
+def _scores(scorers: dict[str, Callable[[DataFrame], DataFrame]], rows: DataFrame) -> DataFrame:
+    """Scores of the same rows by several models, one table with ``model``, written and read back."""
+    columns = ["user_id", "label", "score", "prediction"]
+    scored = [score(rows).select(*columns, F.lit(name).alias("model")) for name, score in scorers.items()]
+    out = run_dir(rows.sparkSession, "model_scores")
+    reduce(DataFrame.unionByName, scored).write.partitionBy("model").parquet(out)
+    return rows.sparkSession.read.parquet(out)
 
 
 def _all_test_scores(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
-    """Test-side scores of the three tuned models, one table, written and read back."""
-    sides = _sides(_labelled(spark, data_dir, cfg), cfg)
-    parts = {
-        "random_forest": _tuned_scores("forest", sides, cfg)[1],
-        "knn": _knn_tuned_scores(sides, cfg),
-        "boosted_trees": _tuned_scores("boosted", sides, cfg)[1],
-    }
-    scored = reduce(
-        DataFrame.unionByName,
-        [df.select("user_id", "label", "score", "prediction", F.lit(name).alias("model")) for name, df in parts.items()],
-    )
-    out = run_dir(spark, "model_scores")
-    scored.write.partitionBy("model").parquet(out)
-    return spark.read.parquet(out)
+    """Test-side scores of the three tuned models."""
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    return _scores(_tuned_models(train, cfg), test)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -134,6 +140,14 @@ def model_calibration(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT)
     return metrics.calibration(_all_test_scores(spark, data_dir, cfg), ["model"])
 
 
+def feature_importance(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, repeats: int = 10) -> DataFrame:
+    """Which early behaviours each tuned model relies on: the ROC AUC lost when one feature is shuffled among the test learners."""
+    train, test = _sides(_labelled(spark, data_dir, cfg), cfg)
+    scorers = _tuned_models(train, cfg)
+    shuffled = materialize(importance.shuffled(test, repeats, cfg.seed), run_dir(spark, "shuffled"))
+    return importance.drops(_scores(scorers, test), _scores(scorers, shuffled), shuffled)
+
+
 def at_risk_users(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n: int = 100) -> DataFrame:
     """Still-active learners who have not finished, ranked by predicted risk of not finishing.
 
@@ -143,12 +157,10 @@ def at_risk_users(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n:
     t = load(spark, data_dir)
     ts = _labelled(spark, data_dir, cfg)
     train, _ = _sides(ts, cfg)
-    best = tree_tuning.best_setting(_grid("boosted", train, cfg))
-    model = _tuned_boosted(best, ts, cfg)
+    score = _tuned("boosted", train, cfg, ts)
     profile = prof.user_profile(t.events, t.submissions, cfg)
     open_users = profile.where(
         F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & ~F.col("passed_course")
     ).select("user_id")
     candidates = feat.early_features(t.events, t.submissions, cfg).join(open_users, "user_id")
-    scored = boosted_tuning.score(model, candidates.withColumn("label", F.lit(0)))
-    return metrics.at_risk(scored, n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))
+    return metrics.at_risk(score(candidates.withColumn("label", F.lit(0))), n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))

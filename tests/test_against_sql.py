@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from learnflow.plans import course, explore, modelling, profiling
+from learnflow.plans import behaviour, course, explore, forecasting, modelling, profiling
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "daily_activity_summary": (course.daily_activity_summary, course.DAILY_ACTIVITY_SUMMARY_SQL),
     "module_dropout_funnel": (course.module_dropout_funnel, course.MODULE_DROPOUT_FUNNEL_SQL),
     "stratified_folds": (modelling.stratified_folds, modelling.STRATIFIED_FOLDS_SQL),
+    "retention_curve": (forecasting.retention_curve, forecasting.RETENTION_CURVE_SQL),
+    "feature_drift": (forecasting.feature_drift, forecasting.FEATURE_DRIFT_SQL),
+    "learner_sessions": (behaviour.learner_sessions, behaviour.LEARNER_SESSIONS_SQL),
+    "learner_status_history": (behaviour.learner_status_history, behaviour.LEARNER_STATUS_HISTORY_SQL),
     "knn_scores": (modelling.knn_scores, modelling.KNN_SCORES_SQL),
     "knn_grid_search": (modelling.knn_grid_search, modelling.KNN_GRID_SEARCH_SQL),
     "knn_risk_ranking": (modelling.knn_risk_ranking, modelling.KNN_RISK_RANKING_SQL),
