@@ -1,46 +1,145 @@
-"""Exact k-nearest-neighbour search and scoring as Spark joins.
+"""Exact k-nearest-neighbour search and scoring on Spark.
 
 Distances are Euclidean over unscaled feature columns; equal distances are
 broken by the smaller reference id, so results are deterministic.
 
-The search compares all pairs only for queries with no close neighbours:
+The search compares a query only with references that can be near it:
 
 * Reference rows with the same feature vector are interchangeable except for
-  their ids, so each distinct vector keeps only its ``k`` (or ``k + 1`` when
-  a query may meet itself) smallest ids. A ranking filter of this shape is
-  planned as a group limit that map tasks apply before the shuffle, so a
-  vector shared by millions of rows costs no more than any other.
-* Queries are deduplicated by vector too, and the rows are joined back at
-  the end.
-* Query vectors look for references in a grid of cells of side ``c``: only
-  the query's own cell and its neighbours are joined (an equi-join on cell
-  coordinates), and only dimensions wider than ``c`` are gridded. Every
-  reference closer than ``c`` lies in that neighbourhood,
-  so once a query has ``k`` (or ``k + 1``) references closer than ``c`` its
-  answer is exact. Queries that do not have enough move to the next round with
-  a wider cell; the last round's cell spans the whole data range, so every
-  query ends with an exact answer.
+  their ids, so each distinct vector keeps only its smallest ids, as many as
+  a query may need. A ranking filter of this shape is planned as a group
+  limit that map tasks apply before the shuffle, so a vector shared by
+  millions of rows costs no more than any other. Queries with the same
+  vector are searched for once, too.
+* A k-d tree, split at medians of a bounded sample, divides the references
+  into leaves of about equal size, however unevenly they are spread. A query
+  first visits the smallest branch around it that holds enough references.
+  Its k-th distance then bounds the search: only leaves whose box reaches
+  into that distance are visited as well.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnflow.operators.joins import small_side
-from learnflow.session import checkpoint_root, cut_lineage
+from learnflow.session import materialize, run_dir
 
+#: Distinct reference vectors that the tree is built from, at most, and those per leaf, as long as there are no more leaves than given.
+SAMPLE = 50_000
+LEAF_VECTORS = 1_000
+LEAVES = 4_096
+#: Queries that visit a leaf in one task.
+TOGETHER = 20_000
 
-def _dist2(features: list[str], left: str, right: str) -> Column:
-    terms = [(F.col(f"{left}{f}") - F.col(f"{right}{f}")) * (F.col(f"{left}{f}") - F.col(f"{right}{f}")) for f in features]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
+
+@dataclass
+class Tree:
+    """Nodes in the order of a walk that goes left first: ``dim`` (-1 in leaves), ``cut``, ``right`` child, and the leaves below as a range.
+
+    Vectors below ``cut`` go left, to the next node. ``low`` and ``high``
+    bound the references in each node; ``held`` counts them per slot.
+    """
+
+    dim: list[int] = field(default_factory=list)
+    cut: list[float] = field(default_factory=list)
+    right: list[int] = field(default_factory=list)
+    leaves: list[tuple[int, int]] = field(default_factory=list)
+
+    def grow(self, points: np.ndarray, most: float, first: int = 0) -> int:
+        """Add the node for ``points`` and all below it; returns the number of the leaf after them."""
+        node = len(self.dim)
+        for column, value in ((self.dim, -1), (self.cut, 0.0), (self.right, 0), (self.leaves, (first, first + 1))):
+            column.append(value)
+        spread = points.max(axis=0) - points.min(axis=0) if len(points) else np.zeros(1)
+        if len(points) <= most or not spread.max() > 0:
+            return first + 1
+        dim = int(spread.argmax())
+        values = np.sort(points[:, dim])
+        cut = values[len(values) // 2]
+        if cut == values[0]:  # more than half are equal: they stay left
+            cut = values[np.searchsorted(values, cut, side="right")]
+        below = points[:, dim] < cut
+        middle = self.grow(points[below], most, first)
+        self.dim[node], self.cut[node], self.right[node] = dim, float(cut), len(self.dim)
+        last = self.grow(points[~below], most, middle)
+        self.leaves[node] = first, last
+        return last
+
+    def fill(self, boxes: list[tuple[int, int, int, list[float], list[float]]], slots: int) -> None:
+        """Bound and count each node's references from rows of (leaf, slot, count, low, high)."""
+        width = len(boxes[0][3])
+        low, high = (np.full((self.leaves[0][1], width), v) for v in (np.inf, -np.inf))
+        held = np.zeros((len(low), slots), np.int64)
+        for leaf, slot, n, a, b in boxes:
+            held[leaf, slot] += n
+            low[leaf], high[leaf] = np.minimum(low[leaf], a), np.maximum(high[leaf], b)
+        self.low = np.array([low[a:b].min(axis=0) for a, b in self.leaves])
+        self.high = np.array([high[a:b].max(axis=0) for a, b in self.leaves])
+        self.held = np.array([held[a:b].sum(axis=0) for a, b in self.leaves])
+
+    def leaf(self, x: np.ndarray) -> np.ndarray:
+        """The leaf of each vector."""
+        out = np.zeros(len(x), np.int64)
+        open_nodes = [(0, np.arange(len(x)))]
+        while open_nodes:
+            node, rows = open_nodes.pop()
+            if self.dim[node] < 0:
+                out[rows] = self.leaves[node][0]
+            elif len(rows):
+                below = x[rows, self.dim[node]] < self.cut[node]
+                open_nodes += [(node + 1, rows[below]), (self.right[node], rows[~below])]
+        return out
+
+    def around(self, x: np.ndarray, slot: np.ndarray, allowed: np.ndarray, keep: int) -> np.ndarray:
+        """Per query the leaves (first, end) of the smallest branch around it with ``keep`` references it may have."""
+        enough = self.held @ allowed.T >= keep
+        out = np.tile(np.array(self.leaves[0]), (len(x), 1))
+        open_nodes = [(0, np.arange(len(x)))]
+        while open_nodes:
+            node, rows = open_nodes.pop()
+            rows = rows[enough[node, slot[rows]]]
+            out[rows] = self.leaves[node]
+            if self.dim[node] >= 0 and len(rows):
+                below = x[rows, self.dim[node]] < self.cut[node]
+                open_nodes += [(node + 1, rows[below]), (self.right[node], rows[~below])]
+        return out
+
+    def within(self, x: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries whose squared distance ``reach`` touches its box."""
+        open_nodes = [(0, np.arange(len(x)))]
+        while open_nodes:
+            node, rows = open_nodes.pop()
+            gap = np.maximum(0, np.maximum(self.low[node] - x[rows], x[rows] - self.high[node]))
+            rows = rows[squares(gap) <= reach[rows]]
+            if len(rows) and self.dim[node] < 0:
+                yield self.leaves[node][0], rows
+            elif len(rows):
+                open_nodes += [(node + 1, rows), (self.right[node], rows)]
+
+
+def squares(gaps: np.ndarray) -> np.ndarray:
+    """The sum of squares over the last axis, added up in the order of the features."""
+    total = gaps[..., 0] * gaps[..., 0]
+    for f in range(1, gaps.shape[-1]):
+        total = total + gaps[..., f] * gaps[..., f]
     return total
 
 
+def _vector(features: list[str]) -> F.Column:
+    return F.array(*[F.col(f).cast("double") for f in features])
+
+
+def _matrix(column: pd.Series) -> np.ndarray:
+    return np.array(column.to_list(), np.float64)
+
+
 def nearest(
     queries: DataFrame,
     references: DataFrame,
@@ -50,110 +149,120 @@ def nearest(
     query_id: str = "user_id",
     ref_id: str = "user_id",
     exclude_self: bool = False,
-    first_cell: float | None = None,
-    growth: float = 4.0,
+    apart: str | None = None,
 ) -> DataFrame:
     """The ``k`` nearest references of every query row within the same ``by`` group.
 
     ``queries`` has ``by``, ``query_id`` and the features; ``references`` has
     ``by``, ``ref_id``, ``label`` and the features. With ``exclude_self`` a
-    query never gets the reference with its own id. Returns one row per
+    query never gets the reference with its own id. ``apart`` names a column
+    of both, such as a fold, in which neighbours must differ from the query;
+    it has few values, as have the groups. Returns one row per
     (query, neighbour): ``by``, ``qid``, ``rank`` (1 = nearest), ``rid``,
-    ``label`` and ``dist2``. A query gets fewer than ``k`` rows only when its
-    group has fewer references.
+    ``label`` and ``dist2``. A query gets fewer than ``k`` rows only when
+    there are fewer references for it.
     """
     by = by or []
     spark = queries.sparkSession
-    checkpoint_root(spark)
+    folder = run_dir(spark, "nearest")
     keep = k + 1 if exclude_self else k
-    q_cols = {f"q_{f}": F.col(f).cast("double") for f in features}
-    r_cols = {f"r_{f}": F.col(f).cast("double") for f in features}
-    qv_names = list(q_cols)
-    rv_names = list(r_cols)
-
-    # References: at most `keep` smallest ids per distinct vector.
-    refs = references.select(*by, F.col(ref_id).alias("rid"), "label", *[c.alias(n) for n, c in r_cols.items()])
-    w_ref = Window.partitionBy(*by, *rv_names).orderBy("rid")
-    refs = refs.withColumn("_rn", F.row_number().over(w_ref)).where(F.col("_rn") <= keep).drop("_rn")
-    refs = refs.transform(cut_lineage)
-    ref_vecs = refs.groupBy(*by, *rv_names).agg(F.count("*").alias("cnt")).transform(cut_lineage)
-
-    q_rows = queries.select(*by, F.col(query_id).alias("qid"), *[c.alias(n) for n, c in q_cols.items()])
-    q_vecs = q_rows.select(*by, *qv_names).distinct().transform(cut_lineage)
-
-    # Cell size that covers the whole range of every feature on both sides.
-    span_row = ref_vecs.agg(
-        *[F.max(n).alias(f"hi{i}") for i, n in enumerate(rv_names)],
-        *[F.min(n).alias(f"lo{i}") for i, n in enumerate(rv_names)],
-    ).first()
-    qspan = q_vecs.agg(
-        *[F.max(n).alias(f"hi{i}") for i, n in enumerate(qv_names)],
-        *[F.min(n).alias(f"lo{i}") for i, n in enumerate(qv_names)],
-    ).first()
-    if span_row is None or span_row["hi0"] is None or qspan is None or qspan["hi0"] is None:
-        schema = "qid long, rank int, rid long, label int, dist2 double"
-        empty = spark.createDataFrame([], schema)
-        for b in reversed(by):
-            empty = empty.withColumn(b, F.lit(None))
-        return empty.select(*by, "qid", "rank", "rid", "label", "dist2")
-    spans = [
-        max(span_row[f"hi{i}"], qspan[f"hi{i}"]) - min(span_row[f"lo{i}"], qspan[f"lo{i}"]) for i in range(len(features))
-    ]
-    full = max(spans) + 1.0
-
-    found = None
-    pending = q_vecs
-    # Without a given first cell, start at a sixteenth of the widest range.
-    size = min(first_cell if first_cell else max(1.0, full / 16.0), full)
-    while True:
-        # Only dimensions wider than a cell need a grid: in the others every pair is within one cell.
-        dims = [i for i, s in enumerate(spans) if s >= size]
-        last = size >= full or not dims
-        if last:
-            # The final pass covers the whole range with one or two cells per dimension.
-            size = full
-            dims = list(range(len(features)))
-        offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=len(dims))])
-        cell_names = [f"_c{i}" for i in dims]
-        rc = ref_vecs.select(
-            *by, *rv_names, "cnt", *[F.floor(F.col(rv_names[i]) / F.lit(size)).cast("long").alias(f"_c{i}") for i in dims]
-        )
-        qc = pending.select(
-            *by, *qv_names, *[F.floor(F.col(qv_names[i]) / F.lit(size)).cast("long").alias(f"_q{i}") for i in dims]
-        )
-        if dims:
-            qc = qc.select("*", F.explode(offsets).alias("_off")).select(
-                *by, *qv_names, *[(F.col(f"_q{i}") + F.col("_off")[n]).alias(f"_c{i}") for n, i in enumerate(dims)]
-            )
-        pairs = qc.join(rc, [*by, *cell_names]).select(*by, *qv_names, *rv_names, "cnt", _dist2(features, "q_", "r_").alias("dist2"))
-        if not last:
-            pairs = pairs.where(F.col("dist2") < F.lit(size * size))
-        pairs = pairs.transform(cut_lineage)
-        enough = pairs.groupBy(*by, *qv_names).agg(F.sum("cnt").alias("n"))
-        resolved = (enough if last else enough.where(F.col("n") >= keep)).select(*by, *qv_names)
-        done = pairs.join(resolved, [*by, *qv_names], "left_semi")
-        found = done if found is None else found.unionByName(done)
-        if last:
-            break
-        pending = pending.join(resolved, [*by, *qv_names], "left_anti").transform(cut_lineage)
-        if pending.isEmpty():
-            break
-        size = min(size * growth, full)
-
-    # Per distinct query vector: its `keep` nearest reference rows.
-    cand = found.join(refs, [*by, *rv_names]).select(*by, *qv_names, "rid", "label", "dist2")
-    w_vec = Window.partitionBy(*by, *qv_names).orderBy("dist2", "rid")
-    top = cand.withColumn("_r", F.row_number().over(w_vec)).where(F.col("_r") <= keep).drop("_r").transform(cut_lineage)
-
-    per_query = q_rows.join(small_side(top), [*by, *qv_names])
+    keys = [*by, *([apart] if apart else [])]
+
+    # A slot is a group, or a part of a group that looks for neighbours in its other parts.
+    slots = [tuple(r) for r in queries.select(*keys).union(references.select(*keys)).distinct().collect()] if keys else [()]
+    allowed = np.array([[a[: len(by)] == b[: len(by)] and (not apart or a != b) for b in slots] for a in slots], np.int64).reshape(len(slots), -1)
+
+    def slotted(rows: DataFrame) -> DataFrame:
+        if not keys:
+            return rows.withColumn("_slot", F.lit(0))
+        kinds = dict(rows.dtypes)
+        table = spark.createDataFrame([(*s, i) for i, s in enumerate(slots)], ", ".join([*[f"{c} {kinds[c]}" for c in keys], "_slot int"]))
+        return rows.join(F.broadcast(table), keys)
+
+    refs = slotted(references).select("_slot", F.col(ref_id).alias("rid"), "label", _vector(features).alias("v"))
+    same = Window.partitionBy("_slot", "v").orderBy("rid")
+    refs = materialize(refs.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= keep).drop("_n"), f"{folder}/references")
+    rows = slotted(queries).select(*by, "_slot", F.col(query_id).alias("qid"), _vector(features).alias("v"))
+    asked = rows.select("_slot", "v").distinct().withColumn("query", F.monotonically_increasing_id())
+    asked = materialize(asked, f"{folder}/queries")
+    vectors = refs.select("v").distinct()
+    n = vectors.count()
+    if not n:
+        empty = rows.select(*by, "qid", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("long").alias("rid"))
+        return empty.withColumns({"label": F.lit(None).cast("int"), "dist2": F.lit(None).cast("double")}).where("false")
+    drawn = F.pmod(F.xxhash64("v"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = np.array([r.v for r in vectors.where(drawn * n < SAMPLE).sort("v").collect()]).reshape(-1, len(features))
+    tree = Tree()
+    tree.grow(sample, len(sample) / min(LEAVES, max(1, n // LEAF_VECTORS)))
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                yield f.assign(leaf=tree.leaf(_matrix(f["v"])))
+
+    placed = materialize(refs.mapInPandas(place, f"_slot int, rid long, label {dict(refs.dtypes)['label']}, v array<double>, leaf int"), f"{folder}/placed")
+    ends = [F.array(*[agg(F.col("v")[i]) for i in range(len(features))]) for agg in (F.min, F.max)]
+    tree.fill([tuple(r) for r in placed.groupBy("leaf", "_slot").agg(F.count("*"), *ends).collect()], len(slots))
+    shared = spark.sparkContext.broadcast(tree)
+
+    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                near = shared.value.around(_matrix(f["v"]), f["_slot"].to_numpy(), allowed, keep)
+                yield f.assign(leaf=[list(range(a, b)) for a, b in near]).explode("leaf").astype({"leaf": int})
+
+    def further(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                x = _matrix(f["v"])
+                seen = shared.value.around(x, f["_slot"].to_numpy(), allowed, keep)
+                for leaf, near in shared.value.within(x, f["reach"].fillna(-1).to_numpy()):
+                    near = near[(leaf < seen[near, 0]) | (leaf >= seen[near, 1])]
+                    if len(near):
+                        yield f.iloc[near].drop(columns="reach").assign(leaf=leaf)
+
+    def search(visitors: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(visitors) and len(held):
+            held = held.sort_values("rid", kind="stable")
+            x, rid, label, own = _matrix(held["v"]), held["rid"].to_numpy(), held["label"].to_numpy(), held["_slot"].to_numpy()
+            for slot, group in visitors.groupby("_slot"):
+                may = allowed[slot][own] == 1
+                y, ids, marks, asking = x[may], rid[may], label[may], _matrix(group["v"])
+                step = max(1, 2_000_000 // max(1, len(y)))
+                for at in range(0, len(asking) if len(y) else 0, step):
+                    # Ids ascend, so a stable order breaks ties by id.
+                    far = squares(asking[at : at + step, None] - y[None])
+                    best = np.argsort(far, axis=1, kind="stable")[:, :keep]
+                    names = np.repeat(group["query"].to_numpy()[at : at + step], best.shape[1])
+                    out.append(pd.DataFrame({"query": names, "rid": ids[best].ravel(), "label": marks[best].ravel(), "dist2": np.take_along_axis(far, best, 1).ravel()}))
+        return pd.concat(out) if out else pd.DataFrame({"query": [], "rid": [], "label": [], "dist2": []}).astype({"query": int, "rid": int, "label": int})
+
+    visit = "_slot int, v array<double>, query long, leaf int"
+    found_schema = f"query long, rid long, label {dict(refs.dtypes)['label']}, dist2 double"
+
+    def visited(visits: DataFrame, name: str) -> DataFrame:
+        """What queries find in the leaves they visit; a leaf with many visitors is copied to several tasks."""
+        visits = materialize(visits, f"{folder}/{name}-visits")
+        busy = visits.groupBy("leaf").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("_parts"))
+        busy = F.broadcast(materialize(busy, f"{folder}/{name}-leaves"))  # one row per leaf
+        dealt = visits.join(busy, "leaf").withColumn("part", F.pmod(F.xxhash64("query"), F.col("_parts"))).drop("_parts")
+        copied = placed.join(busy, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+        pairs = dealt.groupBy("leaf", "part").cogroup(copied.groupBy("leaf", "part")).applyInPandas(search, found_schema)
+        best = Window.partitionBy("query").orderBy("dist2", "rid")
+        return materialize(pairs.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= keep), f"{folder}/{name}-found")
+
+    near = visited(asked.mapInPandas(first, visit), "first")
+    # Queries with fewer neighbours than wanted have seen every reference they may have.
+    reach = near.where(F.col("_r") == keep).select("query", F.col("dist2").alias("reach"))
+    more = visited(asked.join(reach, "query").select("_slot", "v", "query", "reach").mapInPandas(further, visit), "further")
+    top = near.union(more).drop("_r").join(asked, "query").select("_slot", "v", "rid", "label", "dist2")
+    top = top.withColumn("_r", F.row_number().over(Window.partitionBy("_slot", "v").orderBy("dist2", "rid"))).where(F.col("_r") <= keep).drop("_r")
+    per_query = rows.join(small_side(materialize(top, f"{folder}/top")), ["_slot", "v"])
     if exclude_self:
         per_query = per_query.where(F.col("rid") != F.col("qid"))
-    w_q = Window.partitionBy(*by, "qid").orderBy("dist2", "rid")
-    return (
-        per_query.withColumn("rank", F.row_number().over(w_q))
-        .where(F.col("rank") <= k)
-        .select(*by, "qid", "rank", "rid", "label", "dist2")
-    )
+    ranked = per_query.withColumn("rank", F.row_number().over(Window.partitionBy(*by, "qid").orderBy("dist2", "rid")))
+    return ranked.where(F.col("rank") <= k).select(*by, "qid", "rank", "rid", "label", "dist2")
 
 
 def scores_by_k(neighbours: DataFrame, by: list[str] | None = None, upto: int = 1) -> DataFrame:
@@ -177,6 +286,14 @@ def vote(neighbours: DataFrame, by: list[str] | None = None) -> DataFrame:
     return neighbours.groupBy(*by, "qid").agg(F.avg(F.col("label").cast("double")).alias("score"))
 
 
+def _dist2(features: list[str], left: str, right: str) -> F.Column:
+    terms = [(F.col(f"{left}{f}") - F.col(f"{right}{f}")) * (F.col(f"{left}{f}") - F.col(f"{right}{f}")) for f in features]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
 def approx_nearest(
     queries: DataFrame,
     references: DataFrame,

@@ -1,9 +1,9 @@
 """Cross-validated tuning of the nearest-neighbour classifier, plain and nested.
 
-For fold ``f`` the references are the rows of the other folds. Instead of
-one job per fold and per k, every fold is a group of one neighbour search
-at the largest k, and a running vote over the neighbour ranks scores every
-smaller k at once.
+The references of a fold are the rows of the other folds. Instead of one job
+per fold and per k, one neighbour search at the largest k serves all folds:
+each row's neighbours must be of another fold. A running vote over the
+neighbour ranks scores every smaller k at once.
 """
 
 from __future__ import annotations
@@ -24,31 +24,27 @@ def _other_folds(fold_col: str, k: int) -> F.Column:
 
 
 def knn_fold_accuracy(
-    rows: DataFrame, folds: int = 10, ks: list[int] = KS, by: list[str] | None = None, features: list[str] = FEATURES
+    rows: DataFrame, ks: list[int] = KS, by: list[str] | None = None, features: list[str] = FEATURES
 ) -> DataFrame:
-    """Mean held-out accuracy per k over ``folds`` folds (rows carry a ``fold`` column), ranked.
+    """Mean held-out accuracy per k over the folds that the column ``fold`` names, ranked.
 
     Returns ``by``, ``k``, ``mean_accuracy`` and ``rank`` (1 = best, ties to
     smaller k). When a fold has fewer than k references, all of them vote;
-    with ``by``, a k above the smallest reference count is skipped.
+    with ``by``, a k above the number of rows in the group is skipped.
     """
     by = by or []
-    groups = [*by, "_f"]
-    refs = rows.select("*", F.explode(_other_folds("fold", folds)).alias("_f"))
-    queries = rows.withColumn("_f", F.col("fold"))
-    nb = knn.nearest(queries, refs, max(ks), features, by=groups)
-    fold_sizes = refs.groupBy(*groups).agg(F.count("*").alias("_n"))
-    truth = queries.select(*groups, F.col("user_id").alias("qid"), "label")
+    nb = knn.nearest(rows, rows, max(ks), features, by=by, apart="fold")
+    truth = rows.select(*by, "fold", F.col("user_id").alias("qid"), "label")
     per_k = (
-        knn.scores_by_k(nb, groups, max(ks))
+        knn.scores_by_k(nb, by, max(ks))
         .where(F.col("k").isin(ks))
-        .join(truth, [*groups, "qid"])
+        .join(truth, [*by, "qid"])
         .withColumn("hit", ((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double"))
     )
-    fold_acc = per_k.groupBy(*groups, "k").agg(F.avg("hit").alias("acc"))
+    fold_acc = per_k.groupBy(*by, "fold", "k").agg(F.avg("hit").alias("acc"))
     mean = fold_acc.groupBy(*by, "k").agg(F.avg("acc").alias("mean_accuracy"))
     if by:
-        mean = mean.join(fold_sizes.groupBy(*by).agg(F.min("_n").alias("_max_k")), by).where(F.col("k") <= F.col("_max_k"))
+        mean = mean.join(rows.groupBy(*by).agg(F.count("*").alias("_max_k")), by).where(F.col("k") <= F.col("_max_k"))
     w = Window.partitionBy(*by).orderBy(F.round("mean_accuracy", 12).desc(), "k")
     return mean.select(*by, F.col("k").cast("int").alias("k"), "mean_accuracy").withColumn(
         "rank", F.row_number().over(w).cast("int")
@@ -75,7 +71,7 @@ def nested_knn_auc(rows: DataFrame, outer: int = 7, inner: int = 10, ks: list[in
     outer_rows = stratified_folds(rows, outer).withColumnRenamed("fold", "outer_fold")
     inner_rows = outer_rows.select("*", F.explode(_other_folds("outer_fold", outer)).alias("_o")).drop("outer_fold")
     inner_rows = stratified_folds(inner_rows, inner, by=["_o"])
-    tuned = knn_fold_accuracy(inner_rows, inner, ks, by=["_o"]).where(F.col("rank") == 1).select("_o", "k")
+    tuned = knn_fold_accuracy(inner_rows, ks, by=["_o"]).where(F.col("rank") == 1).select("_o", "k")
     held_out = outer_rows.withColumn("_o", F.col("outer_fold"))
     scores = knn_predict(held_out, inner_rows, tuned, by=["_o"], max_k=max(ks))
     truth = held_out.select("_o", F.col("user_id").alias("qid"), "label")

@@ -53,7 +53,7 @@ FROM nb WHERE r <= 5 GROUP BY user_id, own
 def knn_grid_search(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Mean 10-fold accuracy per k, ranked; written as a table whose rank 1 row is the chosen model."""
     ts = sampling.stratified_folds(training_set(spark, data_dir, cfg), cfg.folds)
-    return materialize(tuning.knn_fold_accuracy(ts, cfg.folds), run_dir(spark, "knn_grid_search"))
+    return materialize(tuning.knn_fold_accuracy(ts), run_dir(spark, "knn_grid_search"))
 
 
 KNN_GRID_SEARCH_SQL = f"""
@@ -78,7 +78,7 @@ def knn_test_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
     sides = sampling.split(training_set(spark, data_dir, cfg), cfg.test_fraction, cfg.seed)
     train = sides.where(F.col("side") == "train")
     test = sides.where(F.col("side") == "test")
-    best_k = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds), cfg.folds).where(
+    best_k = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds)).where(
         F.col("rank") == 1
     ).select("k").first()["k"]
     scores = tuning.knn_predict(test, train, int(best_k)).withColumnRenamed("qid", "user_id")
@@ -115,7 +115,7 @@ def knn_risk_ranking(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT,
 
     t = load(spark, data_dir)
     ts = training_set(spark, data_dir, cfg)
-    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(ts, cfg.folds), cfg.folds)
+    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(ts, cfg.folds))
     best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
     profile = prof.user_profile(t.events, t.submissions, cfg)
     open_users = profile.where(

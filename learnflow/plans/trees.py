@@ -69,7 +69,7 @@ def _tuned(kind: str, train: DataFrame, cfg: Config, rows: DataFrame | None = No
 
 
 def _tuned_knn(train: DataFrame, cfg: Config) -> Callable[[DataFrame], DataFrame]:
-    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds), cfg.folds)
+    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, cfg.folds))
     best_k = int(ranked.where(F.col("rank") == 1).first()["k"])
 
     def score(given: DataFrame) -> DataFrame:

@@ -46,3 +46,44 @@ def test_groups_are_searched_separately(spark):
     nb = knn.nearest(df, df, 1, ["x"], by=["g"], exclude_self=True)
     assert sorted((r["qid"], r["rid"]) for r in nb.collect()) == [(1, 2), (2, 1), (3, 4), (4, 3)]
     assert nb.where(F.col("rank") > 1).count() == 0
+
+
+def test_an_outlier_does_not_make_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    # Made-up points: small counts as learners have them, and one row far away from all others.
+    pts = np.unique(np.vstack([rng.poisson(6, (20_000, 6)).astype(float), np.full((1, 6), 1e9)]), axis=0)
+    tree = knn.Tree()
+    tree.grow(pts, 100)
+    leaf = tree.leaf(pts)
+    sizes = np.bincount(leaf)
+    assert sizes.max() <= 100
+    tree.fill([(int(n), 0, int(sizes[n]), pts[leaf == n].min(axis=0).tolist(), pts[leaf == n].max(axis=0).tolist()) for n in np.unique(leaf)], 1)
+    asked = pts[::200]
+    far = knn.squares(asked[:, None] - pts[None])
+    reach = np.partition(far, 5, axis=1)[:, 5]
+    visits = list(tree.within(asked, reach))
+    seen = np.zeros((len(asked), len(sizes)), bool)
+    for n, rows in visits:
+        seen[rows, n] = True
+    assert all(seen[i, leaf[far[i] <= reach[i]]].all() for i in range(len(asked)))
+    assert (seen @ sizes).sum() < 0.3 * far.size
+    around = tree.around(asked, np.zeros(len(asked), int), np.ones((1, 1), int), 6)
+    assert all(sizes[a:b].sum() >= 6 for a, b in around) and np.mean([b - a for a, b in around]) < 3
+
+
+def test_neighbours_of_other_folds(spark, monkeypatch):
+    monkeypatch.setattr(knn, "LEAF_VECTORS", 10)
+    monkeypatch.setattr(knn, "TOGETHER", 15)
+    rng = np.random.default_rng(2)
+    rows = [(i, int(rng.integers(3)), int(rng.integers(4)), *map(float, rng.integers(0, 9, 2)), i % 2) for i in range(400)]
+    rows.append((900, 7, 0, 1.0, 1.0, 1))  # alone in its group
+    df = spark.createDataFrame(rows, "user_id long, g int, fold int, a double, b double, label int")
+    got = {}
+    for r in knn.nearest(df, df, 4, ["a", "b"], by=["g"], apart="fold").collect():
+        got.setdefault((r["g"], r["qid"]), []).append((r["rank"], r["rid"]))
+    want = {}
+    for i, g, fold, a, b, _ in rows:
+        near = sorted(((a - o[3]) ** 2 + (b - o[4]) ** 2, o[0]) for o in rows if o[1] == g and o[2] != fold)[:4]
+        if near:
+            want[g, i] = [(n + 1, o) for n, (_, o) in enumerate(near)]
+    assert {k: sorted(v) for k, v in got.items()} == want

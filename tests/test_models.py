@@ -59,5 +59,5 @@ def test_knn(planted):
     nb = knn.nearest(test, train, 5, FEATURES)
     scores = knn.vote(nb).withColumnRenamed("qid", "user_id").join(test.select("user_id", "label"), "user_id")
     assert _auc(scores) > 0.85
-    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, 10), 10, ks=[1, 3, 5])
+    ranked = tuning.knn_fold_accuracy(sampling.stratified_folds(train, 10), ks=[1, 3, 5])
     assert sorted(r["rank"] for r in ranked.collect()) == [1, 2, 3]
