@@ -3,22 +3,23 @@
 Every fit is a distributed MLlib job. Scores are the predicted probability of
 class 1 (finishing the course); predictions are ``score > 0.5``.
 
-Grid searches fit the largest tree count (forest) or round count (boosting)
-once per remaining setting and fold and score the smaller counts from the
-first trees of that fit: a forest's first m trees are an m-tree forest, and
-a boosted model's first m rounds are the m-round model. This cuts the number
-of fits by the number of count values.
+The forest's grid search fits the largest tree count once per remaining
+setting and fold and scores the smaller counts from the first trees of that
+fit, as a forest's first m trees are an m-tree forest.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.operators.features import FEATURES
@@ -83,63 +84,41 @@ def score(model, df: DataFrame, keep: tuple[str, ...] = ("user_id", "label")) ->
     ).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
-def leaf_values(model, kind: str, path: str) -> DataFrame:
-    """(tree, leaf, v) for every leaf of a fitted ensemble, read from the model's saved node table.
+def leaf_shares(model, path: str) -> np.ndarray:
+    """Per tree (row) of a fitted forest, the class-1 share of the training weight in each leaf, read from the model's saved nodes.
 
-    Leaves are numbered left to right within each tree, the numbering of
-    MLlib's leaf column. ``v`` is the leaf's class-1 share of the training
-    weight for a forest, and the leaf output times the tree weight for
-    boosted trees.
+    Leaves are numbered from left to right within each tree, the numbering of MLlib's leaf column.
     """
-    spark = SparkSession.active()
     model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurityStats").alias("stats"),
-    )
-    # One window partition per tree, holding only that tree's leaves.
-    leaves = leaves.withColumn("leaf", (F.row_number().over(Window.partitionBy("tree").orderBy("id")) - 1).cast("int"))
-    if kind == "forest":
-        total = F.aggregate("stats", F.lit(0.0), lambda acc, x: acc + x)
-        value = F.when(total > 0, F.col("stats")[1] / total).otherwise(F.lit(0.0))
-    else:
-        weights = F.array(*[F.lit(float(w)) for w in model.treeWeights])
-        value = F.col("prediction") * F.element_at(weights, F.col("tree") + 1)
-    return leaves.select("tree", "leaf", value.alias("v"))
-
-
-def prefix_scores(model, df: DataFrame, counts: list[int], kind: str, path: str) -> DataFrame:
-    """Scores of the models made of the first m trees, for each m in ``counts`` (long form).
-
-    One pass of the model gives every row's leaf in every tree; a join with
-    the leaf table gives each tree's output. A forest of m trees averages the
-    class-1 shares of its trees; a boosted model of m rounds adds weighted
-    tree outputs into a margin, and MLlib's logistic loss works on labels of
-    -1 and 1, so its probability is ``1 / (1 + exp(-2 * margin))``.
+    nodes = SparkSession.active().read.parquet(f"{path}/data").where(F.col("nodeData.leftChild") < 0)
+    leaves = nodes.select(F.col("treeID").alias("tree"), F.col("nodeData.impurityStats").alias("stats")).orderBy("treeID", "nodeData.id").collect()
+    per_tree = [[x.stats[1] / sum(x.stats) if sum(x.stats) else 0.0 for x in leaves if x.tree == t] for t in range(len(model.trees))]
+    out = np.zeros((len(per_tree), max(map(len, per_tree))))
+    for t, shares in enumerate(per_tree):
+        out[t, : len(shares)] = shares
+    return out
+
+
+def prefix_scores(model, df: DataFrame, counts: list[int], path: str) -> DataFrame:
+    """Scores of the forests made of the first m trees, for each m in ``counts``: ``user_id``, ``label``, ``count``, ``score``.
+
+    One pass of the model gives every row's leaf in each tree; a forest of m
+    trees averages the class-1 shares of those leaves. ``path`` is a new folder for the model's nodes.
     """
-    leaves = F.broadcast(leaf_values(model, kind, path))
-    per = (
-        model.copy().setLeafCol("_leaf").transform(df.select("user_id", "label", "features"))
-        .select("user_id", "label", F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
-        .withColumn("leaf", F.col("leaf").cast("int"))
-        .join(leaves, ["tree", "leaf"])
-    )
-    sums = per.groupBy("user_id", "label").agg(
-        *[F.sum(F.when(F.col("tree") < m, F.col("v"))).alias(f"s{m}") for m in counts]
-    )
-    if kind == "forest":
-        cols = [F.struct(F.lit(m).alias("count"), (F.col(f"s{m}") / m).alias("score")) for m in counts]
-    else:
-        cols = [
-            F.struct(F.lit(m).alias("count"), (1.0 / (1.0 + F.exp(-2.0 * F.col(f"s{m}")))).alias("score"))
-            for m in counts
-        ]
-    return sums.select("user_id", "label", F.explode(F.array(*cols)).alias("_s")).select(
-        "user_id", "label", "_s.count", "_s.score"
-    )
+    shares = leaf_shares(model, path)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                leaves = np.array(f["leaf"].to_list()).astype(int)
+                upto = np.cumsum(shares[np.arange(len(shares)), leaves], axis=1)
+                for m in counts:
+                    yield f[["user_id", "label"]].assign(count=m, score=upto[:, m - 1] / m)
+
+    placed = model.copy().setLeafCol("_leaf").transform(df.select("user_id", "label", "features"))
+    given = placed.select("user_id", "label", vector_to_array("_leaf").alias("leaf"))
+    kinds = dict(given.dtypes)
+    return given.mapInPandas(run, f"user_id {kinds['user_id']}, label {kinds['label']}, count int, score double")
 
 
 def parallel(fn, items: list, workers: int = 8) -> list:

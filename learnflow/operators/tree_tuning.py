@@ -1,9 +1,9 @@
-"""Cross-validated grid search for the tree classifiers.
+"""Cross-validated grid search for the random forest.
 
-Folds are label-stratified. For each setting other than the tree or round
-count and for each fold, one MLlib model with the largest count is fitted on
-the other folds; the held-out fold is scored for every count from the first
-trees of that model. Fits run concurrently from a thread pool. Only the fold
+Folds are label-stratified. For each setting other than the tree count and
+for each fold, one MLlib model with the largest count is fitted on the other
+folds; the held-out fold is scored for every count from the first trees of
+that model. Fits run concurrently from a thread pool. Only the fold
 metrics (a few numbers per fit) reach the driver.
 """
 
@@ -13,99 +13,45 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from learnflow.operators import metrics, models
-from learnflow.operators.features import FEATURES
+from learnflow.operators import models
 from learnflow.session import run_dir
 
 FOREST_GRID = {"max_depth": [1, 3, 5, 7, 9, 11], "min_leaf": [1, 2, 3, 4], "num_trees": [10, 20, 30, 40]}
-BOOSTED_GRID = {"learning_rate": [0.1, 0.01, 0.05], "max_depth": list(range(2, 10)), "num_rounds": [60, 100, 140, 180]}
 
 
-def _estimator(kind: str, setting: dict, count: int, seed: int):
-    if kind == "forest":
-        return models.forest(num_trees=count, max_depth=setting["max_depth"], min_leaf=setting["min_leaf"], seed=seed)
-    return models.boosted(rounds=count, max_depth=setting["max_depth"], rate=setting["learning_rate"], seed=seed)
+def _fold_accuracy(scored: DataFrame) -> dict[int, float]:
+    hit = ((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double")
+    return {r["count"]: r["m"] for r in scored.groupBy("count").agg(F.avg(hit).alias("m")).collect()}
 
 
-def _fold_metric(scored: DataFrame, metric: str) -> dict[int, float | None]:
-    if metric == "accuracy":
-        rows = scored.groupBy("count").agg(
-            F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double")).alias("m")
-        ).collect()
-    else:
-        rows = metrics.roc_auc(scored, ["count"]).select("count", F.col("roc_auc").alias("m")).collect()
-    return {r["count"]: r["m"] for r in rows}
+def grid_search(rows: DataFrame, grid: dict[str, list] = FOREST_GRID, folds: int = 10, seed: int = 42, workers: int = 8) -> DataFrame:
+    """Mean fold accuracy of every grid candidate, ranked (1 = best; ties to the earlier candidate).
 
-
-def grid_search(
-    rows: DataFrame,
-    kind: str,
-    grid: dict[str, list],
-    metric: str,
-    folds: int = 10,
-    seed: int = 42,
-    workers: int = 8,
-) -> DataFrame:
-    """Mean fold metric of every grid candidate, ranked (1 = best; ties to the earlier candidate).
-
-    ``rows`` carries ``user_id``, ``label``, the features and ``fold``. The
-    count axis (``num_trees`` or ``num_rounds``) is the last key of ``grid``.
-    Candidate order, used for ties, is the grid's own order with the first
-    key varying slowest.
+    ``rows`` carries ``user_id``, ``label``, the features and ``fold``.
+    Candidate order, used for ties, is by depth, leaf size and tree count as ``grid`` lists them.
     """
     spark: SparkSession = rows.sparkSession
-    keys = list(grid)
-    count_key = keys[-1]
-    other = keys[:-1]
-    counts = sorted(grid[count_key])
+    counts = sorted(grid["num_trees"])
     data = models.prepared(models.assemble(rows).select("user_id", "label", "fold", "features"), ["user_id"]).cache()
     data.count()
-    if kind == "boosted":
-        weighted = models.distinct_weighted(rows, by=("fold",))
-        fit_rows = models.prepared(weighted.select("fold", "label", "features", "weight", *FEATURES), ["fold", "label", *FEATURES])
-        fit_rows = fit_rows.select("fold", "label", "features", "weight").cache()
-    else:
-        fit_rows = data
-    model_dir = run_dir(spark, f"{kind}_grid_models")
-    jobs = [(dict(zip(other, vals)), f) for vals in product(*[grid[k] for k in other]) for f in range(folds)]
+    folder = run_dir(spark, "forest-search")
 
-    def run(job):
-        setting, f = job
-        model = _estimator(kind, setting, max(counts), seed).fit(fit_rows.where(F.col("fold") != f))
-        held = data.where(F.col("fold") == f)
-        path = f"{model_dir}/{kind}-{len(setting)}-{'-'.join(str(v) for v in setting.values())}-fold{f}"
-        return setting, f, _fold_metric(models.prefix_scores(model, held, counts, kind, path), metric)
+    def run(job: tuple[int, int, int]) -> dict[tuple, float]:
+        depth, leaf, f = job
+        model = models.forest(num_trees=counts[-1], max_depth=depth, min_leaf=leaf, seed=seed).fit(data.where(F.col("fold") != f))
+        found = _fold_accuracy(models.prefix_scores(model, data.where(F.col("fold") == f), counts, f"{folder}/{depth}-{leaf}-{f}"))
+        return {(depth, leaf, c): a for c, a in found.items()}
 
-    results = models.parallel(run, jobs, workers)
+    results = models.parallel(run, list(product(grid["max_depth"], grid["min_leaf"], range(folds))), workers)
     data.unpersist()
-    fit_rows.unpersist()
-    sums: dict[tuple, list[float]] = {}
-    for setting, _, per_count in results:
-        for c in counts:
-            v = per_count.get(c)
-            sums.setdefault(tuple(setting[k] for k in other) + (c,), []).append(v)
-    order = list(product(*[grid[k] for k in keys]))
     table = []
-    for cand in order:
-        vals = sums.get(tuple(cand), [])
-        good = [v for v in vals if v is not None]
-        mean = sum(good) / len(good) if good else None
-        table.append((*cand, mean))
-    ranked = sorted(range(len(table)), key=lambda i: (-(round(table[i][-1], 12)) if table[i][-1] is not None else 1.0, i))
-    rank_of = {i: r + 1 for r, i in enumerate(ranked)}
-    fields = []
-    for k in keys:
-        is_float = any(isinstance(v, float) for v in grid[k])
-        fields.append(T.StructField(k, T.DoubleType() if is_float else T.IntegerType()))
-    mname = "mean_accuracy" if metric == "accuracy" else "mean_auc"
-    schema = T.StructType([*fields, T.StructField(mname, T.DoubleType()), T.StructField("rank", T.IntegerType())])
-    out = [
-        (*[float(v) if isinstance(f.dataType, T.DoubleType) else int(v) for v, f in zip(row[:-1], fields)], row[-1], rank_of[i])
-        for i, row in enumerate(table)
-    ]
-    return spark.createDataFrame(out, schema)
+    for candidate in product(grid["max_depth"], grid["min_leaf"], grid["num_trees"]):
+        known = [r[candidate] for r in results if candidate in r]
+        table.append((*candidate, sum(known) / len(known) if known else None))
+    order = sorted(range(len(table)), key=lambda i: (table[i][3] is None, -round(table[i][3] or 0.0, 12), i))
+    ranked = [(*table[i], n + 1) for n, i in enumerate(order)]
+    return spark.createDataFrame(ranked, "max_depth int, min_leaf int, num_trees int, mean_accuracy double, rank int")
 
 
 def best_setting(grid_result: DataFrame) -> dict:

@@ -66,14 +66,14 @@ def knn_predict(
     return knn.vote(chosen, by)
 
 
-def nested_knn_auc(rows: DataFrame, outer: int = 7, inner: int = 10, ks: list[int] = KS) -> DataFrame:
+def nested_knn_auc(rows: DataFrame, outer: int = 7, inner: int = 10, ks: list[int] = KS, features: list[str] = FEATURES) -> DataFrame:
     """Nested cross-validation of the tuned nearest-neighbour classifier: one ROC AUC per outer fold."""
     outer_rows = stratified_folds(rows, outer).withColumnRenamed("fold", "outer_fold")
     inner_rows = outer_rows.select("*", F.explode(_other_folds("outer_fold", outer)).alias("_o")).drop("outer_fold")
     inner_rows = stratified_folds(inner_rows, inner, by=["_o"])
-    tuned = knn_fold_accuracy(inner_rows, ks, by=["_o"]).where(F.col("rank") == 1).select("_o", "k")
+    tuned = knn_fold_accuracy(inner_rows, ks, by=["_o"], features=features).where(F.col("rank") == 1).select("_o", "k")
     held_out = outer_rows.withColumn("_o", F.col("outer_fold"))
-    scores = knn_predict(held_out, inner_rows, tuned, by=["_o"], max_k=max(ks))
+    scores = knn_predict(held_out, inner_rows, tuned, by=["_o"], features=features, max_k=max(ks))
     truth = held_out.select("_o", F.col("user_id").alias("qid"), "label")
     auc = roc_auc(scores.join(truth, ["_o", "qid"]), ["_o"])
     return tuned.join(auc, "_o").select(

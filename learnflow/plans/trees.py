@@ -51,10 +51,10 @@ def _grid(kind: str, train: DataFrame, cfg: Config) -> DataFrame:
     if kind == "boosted":
         settings = {"grid": boosted_tuning.GRID, "folds": cfg.folds, "seed": cfg.seed, "rows": cfg.fit_rows}
         settings |= {"bins": boosting.MAX_BINS, "l2": boosting.L2, "child": boosting.MIN_CHILD_WEIGHT}
-        return registry.cached("boosted_grid", train, settings, lambda: boosted_tuning.grid_search(folds, cfg))
+        return registry.cached("boosted_grid", train, settings, lambda: boosted_tuning.grid_search(folds, cfg, boosted_tuning.GRID))
     grid = tree_tuning.FOREST_GRID
     settings = {"kind": kind, "grid": grid, "metric": "accuracy", "folds": cfg.folds, "seed": cfg.seed, "bins": models.MAX_BINS}
-    return registry.cached("forest_grid", train, settings, lambda: tree_tuning.grid_search(folds, kind, grid, "accuracy", cfg.folds, cfg.seed))
+    return registry.cached("forest_grid", train, settings, lambda: tree_tuning.grid_search(folds, grid, cfg.folds, cfg.seed))
 
 
 def _tuned(kind: str, train: DataFrame, cfg: Config, rows: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:

@@ -44,14 +44,15 @@ def test_boosted(planted):
     assert _auc(models.score(model, test)) > 0.85
 
 
-def test_prefix_scores_equal_smaller_models(planted, tmp_path):
+def test_first_trees_are_a_smaller_forest(planted, tmp_path):
     train, test = planted
     held = models.assemble(test)
-    model = models.boosted(rounds=12, max_depth=3, rate=0.1).fit(models.distinct_weighted(train))
-    pref = models.prefix_scores(model, held, [12], "boosted", str(tmp_path / "m")).where("count = 12")
-    ref = models.score(model, test).withColumnRenamed("score", "ref")
-    diff = pref.join(ref, ["user_id", "label"]).agg(F.max(F.abs(F.col("score") - F.col("ref")))).first()[0]
-    assert diff < 1e-9
+    model = models.forest(num_trees=6, max_depth=4).fit(models.assemble(train))
+    got = {(r["count"], r["user_id"]): r["score"] for r in models.prefix_scores(model, held, [2, 6], str(tmp_path / "m")).collect()}
+    votes = [{r["user_id"]: r["score"] for r in models.score(tree, held).collect()} for tree in model.trees]
+    for (m, user), score in got.items():
+        assert score == pytest.approx(sum(v[user] for v in votes[:m]) / m)
+    assert {user for _, user in got} == set(votes[0])
 
 
 def test_knn(planted):
