@@ -10,6 +10,7 @@ a threshold per kind, calibrated on held-out examples, selects what to redact.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Iterator
@@ -151,12 +152,20 @@ def select(text: str, fixed: list[tuple[int, int, int]], trees: boosting.Boosted
         return []
     scores = boosting.probability(trees.margins(np.array([features(text, *r) for r in rows], float)))
     likely = sorted((-s, *r) for s, r in zip(scores.tolist(), rows) if s >= least[r[0]])
-    chosen = []
-    taken = sorted((a, b) for _, a, b in fixed)
+    chosen, starts, ends = [], [], []
+    # Taken spans never overlap, so only the last one that starts before a candidate's end can touch it.
+    for a, b in sorted((a, b) for _, a, b in fixed):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     for _, kind, a, b in likely:
-        if all(b <= c or d <= a for c, d in taken):
+        at = bisect.bisect_left(starts, b)
+        if not at or ends[at - 1] <= a:
             chosen.append((len(BASE) + kind, a, b))
-            taken.append((a, b))
+            starts.insert(at, a)
+            ends.insert(at, b)
     return sorted(chosen)
 
 

@@ -142,6 +142,23 @@ def test_personal_data(spark):
     assert got[0]["spans"].split(",")[4:] == ["local_phone:87:99"] and got[1]["spans"] == ""
 
 
+def test_chosen_spans_never_overlap(monkeypatch):
+    rng = personal.np.random.default_rng(3)
+    spans = [(0, int(a), int(a + n)) for a, n in zip(rng.integers(0, 900, 300), rng.integers(1, 30, 300))]
+    fixed = [(1, 100, 140), (2, 130, 150), (0, 400, 410)]
+    scores = rng.random(300)
+    monkeypatch.setattr(personal, "candidates", lambda text: spans)
+    monkeypatch.setattr(personal, "features", lambda text, *r: r)
+    monkeypatch.setattr(personal.boosting, "probability", lambda margins: scores)
+    trees = personal.boosting.BoostedTrees(*[personal.np.zeros((0, 1))] * 3)
+    taken, want = [(a, b) for _, a, b in fixed], []
+    for _, (kind, a, b) in sorted(zip(-scores, spans)):
+        if all(b <= c or d <= a for c, d in taken):
+            taken.append((a, b))
+            want.append((len(personal.BASE) + kind, a, b))
+    assert personal.select("", fixed, trees, (0.0,)) == sorted(want)
+
+
 def test_selection_on_unseen_examples():
     trees, least = personal.model()
     rows = personal.examples(1500, seed=99)
@@ -160,6 +177,27 @@ def test_toxicity_on_unseen_documents(spark):
     assert not any(r["is_toxic"] for r in toxic.toxicity(docs, labels.where("toxic = 0")).collect())
 
 
+def test_few_toxic_labels_leave_clean_documents_alone(spark):
+    # Made-up texts of common words; a dozen of those with an insult are labelled toxic.
+    rng = toxic.np.random.default_rng(5)
+    text = lambda i: " ".join(f"w{k}" for k in rng.zipf(1.3, 150) % 3000) + (" you idiot" if i % 8 == 0 else "")
+    docs = _docs(spark, [text(i) for i in range(800)])
+    labels = spark.range(96).select(F.col("id").alias("doc_id"), (F.col("id") % 8 == 0).cast("int").alias("toxic"))
+    got = {r["doc_id"]: r["is_toxic"] for r in toxic.toxicity(docs, labels).collect()}
+    assert sum(not got[i] for i in range(800) if i % 8) >= 0.95 * 700
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    rng = toxic.np.random.default_rng(7)
+    data = rng.integers(97, 123, 5_000, dtype=toxic.np.uint8)
+    data[rng.random(5_000) < 0.01] = 32
+    offsets = toxic.np.array([0, 1_700, 1_700, 5_000])
+    whole = toxic.texts.word_hashes(data, offsets)
+    monkeypatch.setattr(toxic.texts, "PIECE_BYTES", 64)  # shorter than many words
+    parts = toxic.texts.word_hashes(data, offsets)
+    assert (whole[0] == parts[0]).all() and (whole[1] == parts[1]).all()
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -1,5 +1,7 @@
 """Round trips of token ids, token files, archives and neighbour search, with damaged input."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +59,8 @@ def test_damaged_token_file():
 
 
 def test_archive_round_trip(spark, monkeypatch):
-    monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", 3)
+    monkeypatch.setattr(web_archive, "GROUP_BYTES", 500)
+    monkeypatch.setattr(web_archive, "GROUPS_PER_FILE", 2)
     long = "<p>é</p>" * 30
     rows = [(5, "http://a/ b\n", long), (3, None, long), (9, "u", None), (1, "u", "short"), (2, "u", "short"), (7, "u", long + "x"), (8, "u", long), (None, "v", long)]
     path = run_dir(spark, "archive")
@@ -65,9 +68,35 @@ def test_archive_round_trip(spark, monkeypatch):
     got = {r["page_id"]: r for r in web_archive.read_archive(spark, path).collect()}
     assert {p: r["refers_to"] for p, r in got.items()} == {5: 3, 3: None, 9: None, 1: None, 2: None, 7: None, 8: 3, None: 3}
     assert {p: r["payload_bytes"] for p, r in got.items()} == {p: len((h or "").encode()) for p, _, h in rows}
+    assert {p: r["payload_digest"] for p, r in got.items()} == {p: hashlib.sha256((h or "").encode()).hexdigest() for p, _, h in rows}
+    assert {p: r["record_type"] for p, r in got.items()} == {p: "revisit" if p in (5, 8, None) else "response" for p in got}
     assert got[5]["url"] == "http://a/%20b%0A" and got[3]["url"] is None
 
 
+def test_archives_start_anew_after_some_groups(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "GROUP_BYTES", 2_000)
+    monkeypatch.setattr(web_archive, "GROUPS_PER_FILE", 3)
+    rng = np.random.default_rng(1)
+    rows = [(i, "u", " ".join(map(str, rng.integers(0, 1 << 30, 60)))) for i in range(200)]
+    path = run_dir(spark, "archive")
+    web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path)
+    files = [bytes(r["content"]) for r in blobs.read(spark, path).collect()]
+    assert len(files) > 8 and max(map(len, files)) < 3 * 3_000 + web_archive.DICTIONARY_BYTES + 100
+    assert sorted(r["page_id"] for r in web_archive.read_archive(spark, path).collect()) == list(range(200))
+
+
+def test_missing_ids_and_empty_tables(spark):
+    docs = spark.createDataFrame([(None, "a b"), (-1, "c"), (None, "")], "doc_id long, text string")
+    for rows, want in ((docs, [None, None, -1]), (docs.where("false"), [])):
+        path = run_dir(spark, "tokens")
+        packed_tokens.write_tokens(rows, path, bpe.tokenizer_file(), 2)
+        assert [r["doc_id"] for r in packed_tokens.read_tokens(spark, path).orderBy("start").collect()] == want
+        assert bpe.token_ids(rows, bpe.tokenizer_file()).count() == len(want)
+    path = run_dir(spark, "archive")
+    web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert web_archive.read_archive(spark, path).count() == 0
+
+
 def test_damaged_record():
     good = web_archive.record(1, "u", b"body", None, "1970-01-01T00:00:00Z")
     assert web_archive.parse(good)[0]["warc-type"] == "response"
