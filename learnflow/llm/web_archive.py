@@ -2,7 +2,7 @@
 
 An archive starts with a skippable frame that holds the dictionary; each
 record is one frame of its own, so any record can be read alone. An empty
-skippable frame, which every Zstandard reader passes over, follows each.
+skippable frame, which every Zstandard reader passes over, follows each group of records.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ SAMPLE_CHARACTERS = 8_192
 DICTIONARY_BYTES = 32_768
 #: A frame is decoded from pieces of this size, so what follows it is hardly copied.
 FEED_BYTES = 16_384
-#: An archive has up to this many records.
-RECORDS_PER_FILE = 4_096
+#: Records are written in groups of at least this size, and an archive has up to so many groups: it can be read as one value.
+GROUP_BYTES = 1 << 20
+GROUPS_PER_FILE = 256
 #: Equal payloads below this size are stored each time.
 LEAST_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -91,14 +92,18 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     is a response and the others revisit it; rows that repeat that page_id
     are responses too. NULL html is an empty payload; a NULL url is left out,
     and the record id of a NULL page_id has no number.
-    ``date`` is the time of capture that each record states.
+    ``date`` is the time of capture that each record states. Extra columns
+    are ignored; an empty table gives no records. A page must fit a task.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
     narrow = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     same = narrow.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     same = materialize(same.where("n > 1"), run_dir(spark, "equal-payloads"))
-    sample = narrow.orderBy(F.xxhash64("page_id"), "digest").select(F.substring("html", 1, SAMPLE_CHARACTERS)).limit(SAMPLE_PAGES).collect()
+    # About twice as many pages as needed are drawn where they are stored; only their beginnings travel.
+    drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    starts = narrow.where(drawn * pages.count() < 2 * SAMPLE_PAGES).select(drawn.alias("drawn"), F.substring("html", 1, SAMPLE_CHARACTERS).alias("start"))
+    sample = starts.orderBy("drawn", "start").select("start").limit(SAMPLE_PAGES).collect()
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, [r[0].encode() for r in sample if r[0]]).as_bytes()
     except zstandard.ZstdError:  # too few or too small pages to learn from
@@ -108,21 +113,22 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value))
         lead = struct.pack("<II", DICTIONARY_MAGIC, len(shared.value)) + shared.value
-        out, written = [], 0
+        held, size, groups = [lead], 0, 0
         for batch in batches:
             for row in zip(*batch.columns):
-                if written % RECORDS_PER_FILE == 0:  # a new archive starts here
-                    out.append(lead)
-                written += 1
                 page, url, payload, first = (v.as_py() for v in row)
-                out.append(coder.compress(record(page, url, payload.encode(), first if first != page else None, date)))
-                if len(out) >= 256:
-                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
-                    out = []
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
+                held.append(coder.compress(record(page, url, payload.encode(), first if first != page else None, date)))
+                size += len(held[-1])
+                if size >= GROUP_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], names=["record"])
+                    groups += 1
+                    # A new archive starts with the dictionary again.
+                    held, size = [lead] if groups % GROUPS_PER_FILE == 0 else [], 0
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], names=["record"])
 
     whole = attach(narrow, same, ["digest"], "n").select("page_id", "url", "html", "first")
-    blobs.write(whole.mapInArrow(run, "record binary"), path, PASSED_OVER, RECORDS_PER_FILE + 1)
+    blobs.write(whole.mapInArrow(run, "record binary"), path, PASSED_OVER, GROUPS_PER_FILE)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
