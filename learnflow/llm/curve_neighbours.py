@@ -31,6 +31,8 @@ BITS = 8
 #: Vectors per window, and queries that visit a window together.
 WINDOW = 2_048
 QUERY_BLOCK = 4_096
+#: Tasks that share the windows of one block of queries.
+PARTS = 16
 #: Scores that differ by less are ties, which the smaller id wins.
 TIE = 1e-12
 
@@ -95,7 +97,7 @@ def curve_neighbours(vectors: DataFrame, k: int = 5, query_every: int = 50, seed
     ties go to the smaller vec_id. With fewer than ``k`` candidates all are
     returned. Vectors that are NULL, empty, zero, of another length than most, or hold
     NULL or non-finite numbers take no part. Repeated rows of a vec_id count
-    once. Extra columns are ignored.
+    once. Extra columns are ignored; an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "curve-neighbours")
@@ -155,6 +157,9 @@ def curve_neighbours(vectors: DataFrame, k: int = 5, query_every: int = 50, seed
     dealt = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     boxes = seen.where("ids is not null").select("ids", "packed", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     gathered = dealt.groupBy("block").agg(F.collect_list(F.struct("vec_id", "beat", "v")).alias("asked"))
+    # The windows that a block of queries visits are dealt to several tasks, each with a copy of the block.
+    boxes = boxes.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)))
+    gathered = gathered.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
 
     def revisit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -172,6 +177,6 @@ def curve_neighbours(vectors: DataFrame, k: int = 5, query_every: int = 50, seed
                 # Only what reaches the score to beat can change a result.
                 yield found[found["score"].to_numpy() >= pd.Series(low, q_ids)[found["query_id"]].to_numpy() - 1e-9]
 
-    more = boxes.join(gathered, "block").select("ids", "packed", "asked").mapInPandas(revisit, FOUND)
+    more = boxes.join(gathered, ["block", "part"]).select("ids", "packed", "asked").mapInPandas(revisit, FOUND)
     every = first.select("query_id", "vec_id", "score").union(more).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -35,6 +35,8 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 LIMITS = np.array([1 << bits for _, bits in LAYOUTS], np.uint64)
 ESCAPE = 0
 OFFSET_WORDS = 1024
+#: Stands for a missing doc_id in the files.
+NO_ID = -(1 << 63)
 #: A block ends after so many documents, or once it has this many ids; a file holds so many blocks.
 BLOCK_DOCUMENTS, BLOCK_IDS, FILE_BLOCKS = 256, 1 << 19, 64
 START, END = b"TOKBLOCK", b"ENDBLOCK"
@@ -133,7 +135,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int | None
     """Encode every whole text with the tokenizer ``definition`` and write its ids in ascending doc_id order.
 
     ``end_id``, if given, follows each document. NULL counts as empty. Rows
-    that repeat a doc_id follow each other, each with its own ids.
+    that repeat a doc_id follow each other, each with its own ids, and rows
+    without one come first. Extra columns are ignored; an empty table gives
+    files without documents. The ids of a block are held together, and a longer text is a block of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -152,13 +156,13 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int | None
         if held:
             yield pa.RecordBatch.from_arrays([pa.array([to_block(doc_ids, held)], pa.binary())], names=["record"])
 
-    narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
+    narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     ordered = narrow.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blobs.write(ordered.mapInArrow(run, "record binary"), path, END.decode(), FILE_BLOCKS)
 
 
 def read_tokens(spark, path: str) -> DataFrame:
-    """Per document of the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
+    """Per document of the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``; a document without doc_id has NULL again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,4 +179,4 @@ def read_tokens(spark, path: str) -> DataFrame:
     # One row per file: how many ids the files before it hold.
     earlier = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return found.join(small_side(files), "part").select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
+    return found.join(small_side(files), "part").select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
