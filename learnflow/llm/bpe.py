@@ -24,7 +24,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a task remembers; beyond that it forgets them all and starts anew.
+from learnflow.llm import texts
+
+#: Words whose ids a task remembers, unless told otherwise; beyond that it forgets them all and starts anew.
 REMEMBERED_WORDS = 300_000
 
 #: How byte-level tokenizers split text into words.
@@ -71,10 +73,11 @@ class Words(dict):
     Ids are held as little-endian unsigned 32-bit values, so those of a text are one join of bytes.
     """
 
-    def __init__(self, definition: str, encode=None):
+    def __init__(self, definition: str, encode=None, remember: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.remember = remember
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
@@ -84,7 +87,7 @@ class Words(dict):
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.remember:
             self.clear()
         ids = self[word] = _packed(self.encode(word))
         return ids
@@ -205,25 +208,28 @@ class Decoder:
         return self.bytes[places].tobytes().decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
-def task_tools(definition: str, backtracking: bool = True) -> tuple[Words, Decoder]:
+def task_tools(definition: str, backtracking: bool = True, remember: int = REMEMBERED_WORDS) -> tuple[Words, Decoder]:
     """The encoder and decoder of this Python process: later tasks of a worker find the tables and known words ready."""
-    return Words(definition, Backtracking(definition) if backtracking else None), Decoder(definition)
+    build = lambda: (Words(definition, Backtracking(definition) if backtracking else None, remember), Decoder(definition))
+    return texts.held(("bpe", backtracking, remember, definition), build)
 
 
-def encode(docs: DataFrame, definition: str, columns: str, row, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def encode(
+    docs: DataFrame, definition: str, columns: str, row, text: str = "text", doc_id: str = "doc_id", remember: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Encode every whole text and hand its ids to ``row(ids, decoder)``, which returns the values of ``columns``.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer; it is sent to
     each executor once. The result has ``doc_id`` and ``columns``, one row
-    per row of ``docs``. NULL counts as empty and has no ids.
+    per row of ``docs``. NULL counts as empty and has no ids. Remembering fewer words takes less memory and more time.
+    Extra columns are ignored; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     schema = f"doc_id long, {columns}"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, decoder = task_tools(shared.value)
+        words, decoder = task_tools(shared.value, remember=remember)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -7,7 +7,9 @@ texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,40 @@ _VALUES = np.random.default_rng(20_11).integers(0, 1 << 63, 256, dtype=np.uint64
 _VALUES = _VALUES[LOWER]
 _VALUES[_SPACES] = 0
 _ORDER = np.random.default_rng(7).integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+_held: dict = {}
+
+
+def _powers(base: int) -> np.ndarray:
+    """``1, base, base ** 2, ...`` modulo 2 ** 64, one for each byte of a piece."""
+    steps = np.full(PIECE_BYTES, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_UP, _DOWN = _powers(_MULTIPLIER), _powers(_INVERSE)
+
+
+def give_back() -> None:
+    """Return freed memory to the system. The C library keeps it otherwise, and worker processes live long."""
+    gc.collect()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def held(key, build: Callable):
+    """``build()``, kept for later tasks of this Python process until one needs other tables or works on plain texts."""
+    if key not in _held:
+        let_go()
+        _held[key] = build()
+        give_back()
+    return _held[key]
+
+
+def let_go() -> None:
+    """Drop the tables that ``held`` keeps."""
+    if _held:
+        _held.clear()
+        give_back()
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +81,7 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pieces(batch: pa.RecordBatch, text: str = "text", limit: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Consecutive rows of ``batch`` with up to ``limit`` bytes of text, each with its bytes and row offsets."""
+    let_go()
     data, offsets = flat(batch.column(batch.schema.get_field_index(text)))
     row = 0
     while row < batch.num_rows:
@@ -54,14 +90,6 @@ def pieces(batch: pa.RecordBatch, text: str = "text", limit: int = PIECE_BYTES)
         row = end
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values evenly, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -86,8 +114,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = word_starts(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    sums = np.add.reduceat(_VALUES[data] * _power(_MULTIPLIER, len(data)), starts)
-    return mixed(sums * _power(_INVERSE, len(data))[starts]), np.searchsorted(starts, offsets)
+    sums = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(data), PIECE_BYTES):
+        part = _VALUES[data[at : at + PIECE_BYTES]]
+        part *= _UP[: len(part)]
+        first, end = np.searchsorted(starts, (at, at + len(part)))
+        own = starts[first:end] - at
+        if first:  # the word before may go on here
+            rest = part[: own[0] if len(own) else len(part)].sum(dtype=np.uint64, keepdims=True)
+            sums[first - 1 : first] += rest * np.uint64(pow(_MULTIPLIER, at - int(starts[first - 1]), 1 << 64))
+        if len(own):
+            sums[first:end] = np.add.reduceat(part, own) * _DOWN[own]
+    return mixed(sums), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:

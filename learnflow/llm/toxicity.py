@@ -31,8 +31,14 @@ TELLING = 400
 BEGINNINGS = (4, 5, 6)
 #: English words that mark the first two categories among texts labelled toxic.
 CATEGORIES = {"insult": ("idiot", "moron", "clown", "loser", "stupid", "scum"), "contempt": ("worthless", "pathetic", "disgusting", "trash")}
+#: How much likelier the labels must make a feature's split between the kinds than chance does, as a logarithm.
+#: With few labels this leaves out words that only happen to stand in toxic texts.
+LEAST_EVIDENCE = 6.0
 FOLDS = 4
-RIDGE = 1e-3
+#: Penalty on the weights: the larger one for few toxic labels, shared among them.
+RIDGE, RIDGE_SHARED = 1e-3, 0.05
+#: Of the held-out texts over the threshold, at least this share is toxic.
+PRECISION = 0.95
 STEPS = 150
 
 
@@ -91,15 +97,16 @@ def fit_linear(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     if not 0 < y.mean() < 1:
         return np.append(np.zeros(x.shape[1] - 1, np.float32), np.float32(30 if y.mean() else -30))
+    ridge = max(RIDGE, RIDGE_SHARED / float(y.sum()))
     # The largest curvature bounds the step: found by a few power iterations.
     v = np.ones(x.shape[1], np.float32)
     for _ in range(15):
         v = x.T @ (x @ v)
         v /= np.linalg.norm(v)
-    step = 1 / (0.26 * float(np.linalg.norm(x @ v) ** 2) / len(x) + RIDGE)
+    step = 1 / (0.26 * float(np.linalg.norm(x @ v) ** 2) / len(x) + ridge)
     w, ahead = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     for t in range(STEPS):
-        new = ahead - step * (x.T @ (_sigmoid(x @ ahead) - y) / len(x) + RIDGE * ahead)
+        new = ahead - step * (x.T @ (_sigmoid(x @ ahead) - y) / len(x) + ridge * ahead)
         ahead = new + t / (t + 3) * (new - w)
         w = new
     return w
@@ -120,13 +127,13 @@ def fit_chain(hashes: np.ndarray, x: np.ndarray, y: np.ndarray) -> Chain:
 
 
 def threshold(scores: np.ndarray, y: np.ndarray) -> float:
-    """The score with the best F1, halfway to the next lower one."""
+    """The score with the best F1 among those that are precise enough, halfway to the next lower one; above 1 if none is."""
     order = np.argsort(-scores, kind="stable")
-    s, hits = scores[order], np.cumsum(y[order])
+    s, hits, n = scores[order], np.cumsum(y[order]), np.arange(1, len(scores) + 1)
     last = np.append(s[1:] != s[:-1], True)
-    f1 = np.where(last, 2 * hits / (np.arange(1, len(s) + 1) + y.sum()), -1)
+    f1 = np.where(last & (hits >= PRECISION * n), 2 * hits / (n + y.sum()), -1)
     best = int(f1.argmax())
-    return float((s[best] + (s[best + 1] if best + 1 < len(s) else 0)) / 2)
+    return float((s[best] + (s[best + 1] if best + 1 < len(s) else 0)) / 2) if f1[best] > 0 else 2.0
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Chain | None:
@@ -160,7 +167,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Chain | None:
     counts = sample.mapInArrow(count, "hash long, toxic long, clean long").groupBy("hash").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
     # How much more often toxic texts have it, by how many of them do.
     weight = F.col("t") * F.log((F.col("t") + 0.5) / (F.col("c") + 0.5) * (sizes[0] / sizes[1]))
-    told = counts.where("t >= 3").orderBy(weight.desc(), "hash").limit(TELLING).select("hash").collect()
+    # A feature in t toxic and c clean texts, against both kinds having it alike.
+    both, toxic = F.col("t") + F.col("c"), sizes[1] / (sizes[0] + sizes[1])
+    apart = lambda n, share: F.when(n > 0, n * F.log(n / (both * share))).otherwise(0.0)
+    evidence = apart(F.col("t"), toxic) + apart(F.col("c"), 1 - toxic)
+    told = counts.where((F.col("t") >= 3) & (evidence >= LEAST_EVIDENCE)).orderBy(weight.desc(), "hash").limit(TELLING).select("hash").collect()
     hashes = np.sort(np.array([r.hash for r in told], np.int64).view(np.uint64))
     describe = Chain(hashes, [], 1.0).describe
 
