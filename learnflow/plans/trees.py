@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
-from learnflow.operators import boosted_tuning, boosting, importance, metrics, models, registry, sampling, tree_tuning, tuning
+from learnflow.operators import boosted_tuning, boosting, explanations, importance, metrics, models, registry, sampling, tree_tuning, tuning
 from learnflow.operators import profile as prof
 from learnflow.operators import features as feat
 from learnflow.operators.features import FEATURES
@@ -57,12 +57,19 @@ def _grid(kind: str, train: DataFrame, cfg: Config) -> DataFrame:
     return registry.cached("forest_grid", train, settings, lambda: tree_tuning.grid_search(folds, grid, cfg.folds, cfg.seed))
 
 
+def _tuned_trees(train: DataFrame, cfg: Config, rows: DataFrame) -> boosting.BoostedTrees:
+    """Boosted trees fitted on ``rows`` with the settings found best on ``train``."""
+    best = tree_tuning.best_setting(_grid("boosted", train, cfg))
+    return boosted_tuning.fit(rows, cfg, best["num_rounds"], best["max_depth"], best["learning_rate"])
+
+
 def _tuned(kind: str, train: DataFrame, cfg: Config, rows: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
     """The best candidate of the search on ``train``, fitted on ``rows`` (by default ``train`` again), as a function that scores rows."""
-    best, rows = tree_tuning.best_setting(_grid(kind, train, cfg)), train if rows is None else rows
+    rows = train if rows is None else rows
     if kind == "boosted":
-        trees = boosted_tuning.fit(rows, cfg, best["num_rounds"], best["max_depth"], best["learning_rate"])
+        trees = _tuned_trees(train, cfg, rows)
         return lambda given: boosted_tuning.score(trees, given)
+    best = tree_tuning.best_setting(_grid(kind, train, cfg))
     est = models.forest(num_trees=best["num_trees"], max_depth=best["max_depth"], min_leaf=best["min_leaf"], seed=cfg.seed)
     model = est.fit(models.prepared(models.assemble(rows), ["user_id"]))
     return lambda given: models.score(model, given)
@@ -148,19 +155,26 @@ def feature_importance(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT
     return importance.drops(_scores(scorers, test), _scores(scorers, shuffled), shuffled)
 
 
+def _open_learners(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
+    """Early features of the learners who are still active and have not finished."""
+    t = load(spark, data_dir)
+    profile = prof.user_profile(t.events, t.submissions, cfg)
+    still = profile.where(F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & ~F.col("passed_course"))
+    return feat.early_features(t.events, t.submissions, cfg).join(still.select("user_id"), "user_id")
+
+
 def at_risk_users(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT, n: int = 100) -> DataFrame:
     """Still-active learners who have not finished, ranked by predicted risk of not finishing.
 
     Boosted trees with the settings chosen by the boosted grid search are fitted on the whole
     training set and score the early features of the censored learners.
     """
-    t = load(spark, data_dir)
     ts = _labelled(spark, data_dir, cfg)
-    train, _ = _sides(ts, cfg)
-    score = _tuned("boosted", train, cfg, ts)
-    profile = prof.user_profile(t.events, t.submissions, cfg)
-    open_users = profile.where(
-        F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & ~F.col("passed_course")
-    ).select("user_id")
-    candidates = feat.early_features(t.events, t.submissions, cfg).join(open_users, "user_id")
-    return metrics.at_risk(score(candidates.withColumn("label", F.lit(0))), n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))
+    scored = boosted_tuning.score(_tuned_trees(_sides(ts, cfg)[0], cfg, ts), _open_learners(spark, data_dir, cfg), ("user_id",))
+    return metrics.at_risk(scored, n).select("user_id", "risk", F.col("rank").cast("int").alias("rank"))
+
+
+def risk_explanations(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """For each learner of the risk ranking, which early behaviours raise or lower the predicted risk, so that the right help can be offered."""
+    ts = _labelled(spark, data_dir, cfg)
+    return explanations.explain(_tuned_trees(_sides(ts, cfg)[0], cfg, ts), _open_learners(spark, data_dir, cfg), ts)
