@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnflow.config import DEFAULT, Config
-from learnflow.operators import paths, rolling, sessions, skills
+from learnflow.operators import accounts, paths, rolling, sessions, skills
 from learnflow.operators.course import completion_time
 from learnflow.plans.course import COMPLETION_TIME_SQL
 from learnflow.plans.profiling import training_set
@@ -72,3 +72,9 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_dir(spark, "day-summaries")
     rolling.add_day_summaries(load(spark, data_dir).events, store)
     return rolling.rolling_active_users(spark, store)
+
+
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that no single learner could produce, with the reasons, so that they can be kept out of training."""
+    t = load(spark, data_dir)
+    return accounts.unusual_accounts(t.events, t.submissions)
