@@ -77,3 +77,14 @@ def test_nested_validation_equals_brute_force(spark):
     got = {r["outer_fold"]: (r["best_k"], r["roc_auc"]) for r in ranked.collect()}
     assert {o: g[0] for o, g in got.items()} == {o: w[0] for o, w in want.items()}
     assert [got[o][1] for o in range(3)] == pytest.approx([want[o][1] for o in range(3)])
+
+
+def test_explanations_add_up_to_the_risk(spark, sf0001, small_grids):
+    risk = {r["user_id"]: r["risk"] for r in trees.at_risk_users(spark, sf0001, CFG, n=1_000).collect()}
+    held = {}
+    for r in trees.risk_explanations(spark, sf0001, CFG).collect():
+        held.setdefault(r["user_id"], []).append(r)
+    assert set(held) == set(risk) and all(len(rows) == 6 for rows in held.values())
+    for user, rows in held.items():
+        assert rows[0]["log_odds"] == pytest.approx(np.log(risk[user] / (1 - risk[user])), abs=1e-6)
+        assert sum(r["contribution"] for r in rows) == pytest.approx(rows[0]["log_odds"] - rows[0]["mean_log_odds"], abs=1e-9)
