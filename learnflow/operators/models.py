@@ -3,9 +3,8 @@
 Every fit is a distributed MLlib job. Scores are the predicted probability of
 class 1 (finishing the course); predictions are ``score > 0.5``.
 
-The forest's grid search fits the largest tree count once per remaining
-setting and fold and scores the smaller counts from the first trees of that
-fit, as a forest's first m trees are an m-tree forest.
+The first m trees of a fitted forest are an m-tree forest, so one fit and
+one pass over the rows give the scores of all smaller tree counts.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from learnflow.operators import forest, metrics, sampling
+from learnflow.operators import forest, metrics, sampling, tree_tuning
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,13 @@ def test_leaves_part_the_sample_at_the_best_cut():
     counts = np.where(np.arange(10)[:, None] < 4, [100, 0], [0, 100])
     tree = forest.grow(bins, counts, 30, 1, np.random.default_rng(0))
     assert tree.cut[0] == 3 and tree.shares(bins, [30])[0].tolist() == [0.0] * 4 + [1.0] * 6
+
+
+def test_the_search_takes_as_many_jobs_for_a_large_grid(spark, learners):
+    folds = sampling.stratified_folds(learners, 5)
+    before = _jobs(spark)
+    found = tree_tuning.grid_search(folds, folds=5).collect()
+    assert len(_jobs(spark) - before) < 40
+    assert len(found) == 96 and sorted(r["rank"] for r in found) == list(range(1, 97))
+    best = min(found, key=lambda r: r["rank"])
+    assert best["mean_accuracy"] == max(r["mean_accuracy"] for r in found) > 0.8 and best["max_depth"] > 1
