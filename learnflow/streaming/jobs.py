@@ -72,9 +72,12 @@ def daily_active_users(events: DataFrame, store: VersionedStore, checkpoint: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(str(batch_id)):
             return
+        # Kept, as each use of the batch would run its state update again.
+        batch = batch.persist()
         prev = store.read("daily")
         table = batch if prev is None else prev.join(batch.select("day"), "day", "left_anti").unionByName(batch)
         store.commit({"daily": table}, str(batch_id))
+        batch.unpersist()
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -104,13 +107,18 @@ def inactivity_alerts(events: DataFrame, store: VersionedStore, checkpoint: str,
     def judge(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(str(batch_id)):
             return
+        # Kept, as each use of the batch would run its state update again.
+        batch = batch.persist()
         prev = store.read("last_seen")
         seen = batch if prev is None else prev.join(batch.select("user_id"), "user_id", "left_anti").unionByName(batch)
+        seen = seen.persist()
         now = seen.select(F.max("last_timestamp")).scalar()
         alerts = seen.withColumn("idle_seconds", now - F.col("last_timestamp")).where(
             F.col("idle_seconds") > cfg.dropout_seconds
         )
         store.commit({"last_seen": seen, "alerts": alerts}, str(batch_id))
+        seen.unpersist()
+        batch.unpersist()
 
     return _run(last.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
 

@@ -1,5 +1,7 @@
 """Incremental stores and streaming jobs end equal to the batch results."""
 
+import uuid
+
 from learnflow.config import Config
 from learnflow.operators import incremental, profile
 from learnflow.sources import EVENT_COLUMNS
@@ -34,3 +36,23 @@ def test_streaming_daily_active_users_restart(spark, tmp_path):
     from learnflow.operators import activity
 
     assert _rows(store.read("daily")) == _rows(activity.daily_active_users(logs.events(spark)))
+
+
+def test_alerts_read_each_arriving_batch_once(spark, tmp_path):
+    (tmp_path / "reads").mkdir()
+    folder = str(tmp_path / "reads")
+
+    def noted(frames):
+        for f in frames:
+            if len(f):
+                open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+            yield f
+
+    for i, chunk in enumerate([logs.EDGE_EVENTS[:6], logs.EDGE_EVENTS[6:]]):
+        logs.events(spark, chunk).coalesce(1).write.parquet(str(tmp_path / "src" / f"{i:04d}"))
+    arriving = jobs.read_log_stream(spark, str(tmp_path / "src"), EVENT_COLUMNS)
+    store = VersionedStore(spark, str(tmp_path / "alerts"))
+    jobs.inactivity_alerts(arriving.mapInPandas(noted, arriving.schema), store, str(tmp_path / "ck"), CFG)
+    assert len(list((tmp_path / "reads").iterdir())) == 2
+    gone = profile.user_profile(logs.events(spark), logs.submissions(spark), CFG).where("is_gone_user")
+    assert _rows(store.read("alerts").select("user_id")) == _rows(gone.select("user_id"))
