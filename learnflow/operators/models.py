@@ -134,7 +134,7 @@ def training_partitions(rows: int, per_partition: int = 1_000, most: int = 4_096
     return min(most, max(1, math.ceil(rows / per_partition)))
 
 
-def prepared(df: DataFrame, order: list[str]) -> DataFrame:
+def prepared(df: DataFrame, order: list[str], per_partition: int = 1_000) -> DataFrame:
     """Rows laid out for a fit: hash-partitioned and sorted by ``order``, with a partition count
     that depends only on the data.
 
@@ -143,4 +143,4 @@ def prepared(df: DataFrame, order: list[str]) -> DataFrame:
     or the cluster's size.
     """
     n = df.count()
-    return df.repartition(training_partitions(n), *order).sortWithinPartitions(*order)
+    return df.repartition(training_partitions(n, per_partition), *order).sortWithinPartitions(*order)

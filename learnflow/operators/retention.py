@@ -26,6 +26,8 @@ from learnflow.session import materialize, run_dir
 
 #: A stay of a single event counts as an hour.
 LEAST_DAYS = 1 / 24
+#: Learners in one partition of the survival regression. Each of its many steps sends a result per partition to the driver.
+FITTED_TOGETHER = 100_000
 
 
 def stays(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -82,7 +84,7 @@ def forecast_stay(stayed: DataFrame, features: DataFrame, folds: int = 10, seed:
         "label": F.greatest("days", F.lit(LEAST_DAYS)), "censor": F.col("left").cast("double"),
         "fold": F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(folds)).cast("int"),
     })
-    rows = models.prepared(materialize(models.assemble(rows, [f"_{f}" for f in FEATURES]), f"{folder}/rows"), ["user_id"]).persist()
+    rows = models.prepared(materialize(models.assemble(rows, [f"_{f}" for f in FEATURES]), f"{folder}/rows"), ["user_id"], FITTED_TOGETHER).persist()
     leavers = {r["fold"]: r["n"] for r in rows.where("left").groupBy("fold").agg(F.count("*").alias("n")).collect()}
 
     def predict(fold: int) -> DataFrame:

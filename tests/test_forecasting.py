@@ -98,3 +98,17 @@ def test_fits_take_a_bounded_sample(spark):
     assert 1_700 < len(boosted_tuning._fit_rows(weighted, cfg)) < 2_300
     assert all(1_700 < r["count"] < 2_300 for r in boosted_tuning._bounded(weighted, cfg, "g").groupBy("g").count().collect())
     assert len(boosted_tuning._fit_rows(weighted, DEFAULT)) == 30_000
+
+
+def test_stay_forecast_sends_few_results_to_the_driver(spark, monkeypatch):
+    from learnflow.operators import models, retention
+
+    laid_out, prepared = [], models.prepared
+    monkeypatch.setattr(models, "prepared", lambda *a: laid_out.append(prepared(*a)) or laid_out[-1])
+    i = F.col("id")
+    stayed = spark.range(3000).select(i.alias("user_id"), F.lit(0).alias("start"), (86400 * (1 + i % 50)).alias("end"), (i % 3 > 0).alias("left"))
+    features = spark.range(3000).select(i.alias("user_id"), *[(i % (3 + k)).alias(f) for k, f in enumerate(FEATURES)])
+    got = retention.forecast_stay(stayed, features, folds=2)
+    assert got.count() == 3000 and got.where("predicted_days > 0").count() == 3000
+    # Every step of every fit sends one result per partition.
+    assert laid_out[0].rdd.getNumPartitions() == 1
