@@ -89,18 +89,20 @@ def dropout_steps(events: DataFrame, profile: DataFrame, course_steps: DataFrame
 
 def cohort_activity(events: DataFrame, weeks: int = 12) -> DataFrame:
     """Active learners per monthly start cohort and week since start (weeks 0 to ``weeks``)."""
-    a = anchor_table(events).withColumn("cohort_month", F.trunc(epoch_day("start"), "month"))
-    sizes = a.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    # A day reaches into two weeks at most, that of its first event and that of its last, so log rows fold into days before they are shuffled.
+    days = events.groupBy("user_id", epoch_day("timestamp").alias("day")).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    started = days.withColumn("start", F.min("first").over(Window.partitionBy("user_id"))).withColumn("cohort_month", F.trunc(epoch_day("start"), "month"))
+    week_of = lambda c: F.floor((F.col(c) - F.col("start")) / 604800).cast("int")
+    found = started.select("cohort_month", "user_id", F.explode(F.array_distinct(F.array(week_of("first"), week_of("last")))).alias("week"))
     active = (
-        with_start(events.select("user_id", "timestamp"), a)
-        .withColumn("week", F.floor((F.col("timestamp") - F.col("start")) / 604800).cast("int"))
-        .where(F.col("week").between(0, weeks))
-        .select("cohort_month", "week", "user_id")
+        found.where(F.col("week").between(0, weeks))
         .distinct()
         .groupBy("cohort_month", "week")
         .agg(F.count("*").alias("active_users"))
     )
-    return active.join(sizes, "cohort_month").select(
+    # All are active in the week of their start. One row per cohort and week by now.
+    size = F.max(F.when(F.col("week") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_users", size).select(
         "cohort_month",
         "week",
         "cohort_users",

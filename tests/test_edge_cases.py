@@ -88,3 +88,14 @@ def test_array_differences_equal_window_gaps(spark, sf0001):
     by_array = sorted(round(r["gap_days"], 9) for r in activity.array_gaps(activity.visit_arrays(ev)).collect())
     by_window = sorted(round(r["gap_days"], 9) for r in activity.visit_gaps(ev).collect())
     assert by_array == by_window and len(by_window) > 0
+
+
+def test_cohort_weeks_need_no_join_of_log_rows(spark):
+    from learnflow.operators import course
+
+    week, noon = 604800, 1_600_000_000 // 86400 * 86400 + 43200
+    # Made-up times: learner 1 is active on both sides of a week's end within one day, learner 2 only at the start.
+    rows = [(1, noon), (1, noon + week - 60), (1, noon + week + 60), (1, noon + 13 * week), (2, noon + 5), (2, noon + 5)]
+    got = course.cohort_activity(spark.createDataFrame(rows, "user_id bigint, timestamp bigint"))
+    assert sorted((r["week"], r["cohort_users"], r["active_users"], r["active_share"]) for r in got.collect()) == [(0, 2, 2, 1.0), (1, 2, 1, 0.5)]
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
