@@ -87,3 +87,26 @@ def test_neighbours_of_other_folds(spark, monkeypatch):
         if near:
             want[g, i] = [(n + 1, o) for n, (_, o) in enumerate(near)]
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_search_is_dealt_over_many_tasks(spark, tmp_path, monkeypatch):
+    folder, distances = str(tmp_path), knn.distances
+
+    def noted(asking, held):
+        from pyspark import TaskContext
+
+        open(f"{folder}/{TaskContext.get().partitionId()}", "w").close()
+        return distances(asking, held)
+
+    monkeypatch.setattr(knn, "distances", noted)
+    monkeypatch.setattr(knn, "LEAF_VECTORS", 20)
+    rows = spark.range(2000).select(F.col("id").alias("user_id"), F.col("id").cast("double").alias("x"), F.lit(1).alias("label"))
+    assert knn.nearest(rows, rows, 3, ["x"]).count() == 6000
+    assert len(list(tmp_path.iterdir())) >= 8
+
+
+def test_smallest_keeps_the_order_of_a_stable_sort():
+    far = np.random.default_rng(1).integers(0, 9, (50, 200)).astype(float)
+    far[3, 5:] = np.nan
+    for keep in (1, 7, 199, 200, 300):
+        assert np.array_equal(knn.smallest(far, keep), np.argsort(far, axis=1, kind="stable")[:, :keep])
