@@ -1,6 +1,7 @@
 """Nearest neighbours: tie rule, and agreement with brute force on random data."""
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from learnflow.operators import knn
@@ -110,3 +111,14 @@ def test_smallest_keeps_the_order_of_a_stable_sort():
     far[3, 5:] = np.nan
     for keep in (1, 7, 199, 200, 300):
         assert np.array_equal(knn.smallest(far, keep), np.argsort(far, axis=1, kind="stable")[:, :keep])
+
+
+def test_equal_references_in_many_parts_keep_few_ids(spark):
+    # Made-up learners: 400 with the same vector in 20 parts, the first 60 of them all in part 0.
+    parts = [0 if i < 60 else i % 20 for i in range(400)]
+    rows = spark.createDataFrame([(0, p, i, [1.0]) for i, p in enumerate(parts)], "_group int, _slot int, rid long, v array<double>")
+    numbered = rows.withColumn("_n", F.row_number().over(Window.partitionBy("_slot", "v").orderBy("rid"))).where(F.col("_n") <= 5)
+    kept = sorted(r["rid"] for r in knn.wanted(numbered, 5).collect())
+    assert len(kept) <= 10
+    for barred in range(20):
+        assert [i for i in kept if parts[i] != barred][:5] == [i for i in range(400) if parts[i] != barred][:5]
