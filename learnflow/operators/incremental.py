@@ -12,7 +12,8 @@ flags are re-judged against the new latest event time.
 The feature store holds one row per learner whose 72-hour window has closed.
 Each run recomputes the features of learners whose window closed since the
 last run and of learners with newly arrived rows (a late row can change a
-feature, or move the start itself), and keeps everyone else's row.
+feature, or move the start itself), and keeps everyone else's row. First and
+last event times are kept beside the features, so only new rows are read for them.
 """
 
 from __future__ import annotations
@@ -133,6 +134,13 @@ def upsert_profile(store: VersionedStore, profile_root: str, batch: str, cfg: Co
 FEATURE_SCHEMA = "user_id bigint, days bigint, steps_tried bigint, correct bigint, wrong bigint, correct_ratio double, viewed bigint"
 
 
+def _learners_seen(events: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per learner in either log: ``start`` and ``last`` event time, if any, and ``log_rows``."""
+    times = events.select("user_id", F.col("timestamp").alias("start"), F.col("timestamp").alias("last"))
+    rows = times.unionByName(submissions.select("user_id"), allowMissingColumns=True)
+    return rows.groupBy("user_id").agg(F.min("start").alias("start"), F.max("last").alias("last"), F.count("*").alias("log_rows"))
+
+
 def update_features(
     store: VersionedStore,
     run: str,
@@ -152,8 +160,15 @@ def update_features(
         return False
     spark = store.spark
     ev, sub = valid_rows(events), valid_rows(submissions)
-    now = F.lit(cfg.now) if cfg.now is not None else ev.select(F.max("timestamp")).scalar()
-    anchors = feat.anchor_table(ev, sub)
+    known = store.read("learners")
+    if known is None or new_events is None or new_submissions is None:
+        learners = _learners_seen(ev, sub)
+    else:
+        both = known.unionByName(_learners_seen(valid_rows(new_events), valid_rows(new_submissions)))
+        learners = both.groupBy("user_id").agg(F.min("start").alias("start"), F.max("last").alias("last"), F.sum("log_rows").alias("log_rows"))
+    learners = materialize(learners, run_dir(spark, "learners-seen"))
+    now = F.lit(cfg.now) if cfg.now is not None else learners.select(F.max("last")).scalar()
+    anchors = learners.where(F.col("start").isNotNull()).drop("last")
     closed = anchors.where(F.col("start") + cfg.window_seconds < now).select("user_id")
     previous = store.read("features")
     if previous is None:
@@ -167,7 +182,7 @@ def update_features(
     else:
         redo = closed
     chosen = materialize(anchors.join(redo, "user_id", "left_semi"), run_dir(spark, "closed-windows"))
-    fresh = feat.early_features(*[feat.with_start(log, chosen).drop("start") for log in (ev, sub)], cfg)
-    table = previous.join(redo, "user_id", "left_anti").unionByName(fresh)
-    store.commit({"features": table}, run)
+    fresh = feat.early_features(ev, sub, cfg, anchors=chosen)
+    table = previous.join(chosen.select("user_id"), "user_id", "left_anti").unionByName(fresh)
+    store.commit({"features": table, "learners": learners}, run)
     return True

@@ -58,7 +58,8 @@ class VersionedStore:
         commits = self._commits()
         if not commits:
             return None
-        return self.spark.read.parquet(f"{self.root}/{commits[-1][2]}/{table}")
+        path = f"{self.root}/{commits[-1][2]}/{table}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def commit(self, tables: dict[str, DataFrame], batch: str) -> bool:
         """Write ``tables`` as the next version and record ``batch``; False if it was merged already."""

@@ -3,7 +3,7 @@
 import uuid
 
 from learnflow.config import Config
-from learnflow.operators import incremental, profile
+from learnflow.operators import features, incremental, profile
 from learnflow.sources import EVENT_COLUMNS
 from learnflow.sources.versioned import VersionedStore
 from learnflow.streaming import jobs
@@ -16,6 +16,20 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _noting_reads(log, folder):
+    """``log``, adding a file to ``folder`` whenever one of its batches of rows is read."""
+    folder.mkdir()
+    path = str(folder)
+
+    def noted(frames):
+        for f in frames:
+            if len(f):
+                open(f"{path}/{uuid.uuid4().hex}", "w").close()
+            yield f
+
+    return log.mapInPandas(noted, log.schema)
+
+
 def test_profile_merge_in_batches_is_idempotent(spark, tmp_path):
     ev, sub = logs.events(spark), logs.submissions(spark)
     store = VersionedStore(spark, str(tmp_path / "state"))
@@ -39,20 +53,26 @@ def test_streaming_daily_active_users_restart(spark, tmp_path):
 
 
 def test_alerts_read_each_arriving_batch_once(spark, tmp_path):
-    (tmp_path / "reads").mkdir()
-    folder = str(tmp_path / "reads")
-
-    def noted(frames):
-        for f in frames:
-            if len(f):
-                open(f"{folder}/{uuid.uuid4().hex}", "w").close()
-            yield f
-
     for i, chunk in enumerate([logs.EDGE_EVENTS[:6], logs.EDGE_EVENTS[6:]]):
         logs.events(spark, chunk).coalesce(1).write.parquet(str(tmp_path / "src" / f"{i:04d}"))
     arriving = jobs.read_log_stream(spark, str(tmp_path / "src"), EVENT_COLUMNS)
     store = VersionedStore(spark, str(tmp_path / "alerts"))
-    jobs.inactivity_alerts(arriving.mapInPandas(noted, arriving.schema), store, str(tmp_path / "ck"), CFG)
+    jobs.inactivity_alerts(_noting_reads(arriving, tmp_path / "reads"), store, str(tmp_path / "ck"), CFG)
     assert len(list((tmp_path / "reads").iterdir())) == 2
     gone = profile.user_profile(logs.events(spark), logs.submissions(spark), CFG).where("is_gone_user")
     assert _rows(store.read("alerts").select("user_id")) == _rows(gone.select("user_id"))
+
+
+def test_early_features_read_older_rows_once_per_update(spark, tmp_path):
+    # The last event is early: it moves the start of a learner whose window has closed.
+    rows, answers = [*logs.EDGE_EVENTS, (2, 10, -100, "viewed")], logs.EDGE_SUBMISSIONS
+    store = VersionedStore(spark, str(tmp_path / "features"))
+    for i, (e, s) in enumerate([(7, 4), (12, 8), (13, 8)]):
+        (e0, s0) = [(0, 0), (7, 4), (12, 8)][i]
+        received = _noting_reads(logs.events(spark, rows[:e]).coalesce(1), tmp_path / f"reads-{i}")
+        new = logs.events(spark, rows[e0:e]), logs.submissions(spark, answers[s0:s])
+        assert incremental.update_features(store, str(i), received, logs.submissions(spark, answers[:s]), *new, CFG)
+    assert len(list((tmp_path / "reads-2").iterdir())) == 1
+    ev, sub = logs.events(spark, rows), logs.submissions(spark, answers)
+    closed = features.starts(ev).where(f"start + {CFG.window_seconds} < {logs.BASE + 8640000}")
+    assert _rows(store.read("features")) == _rows(features.early_features(ev, sub, CFG).join(closed.select("user_id"), "user_id"))
